@@ -240,17 +240,13 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value or 0)
 
 
-def fact_rows(
-    detail: DataFrame,
-    as_of,
-    created_by: str = "sales_loader",
-    start: int = 0,
-    rows_per_task: int = ROWS_PER_TASK,
+def fact_values(
+    detail: DataFrame, as_of, created_by: str = "sales_loader"
 ) -> tuple[DataFrame, DataFrame]:
-    """Warehouse fact rows from transformed detail rows, and the rejected rows.
+    """Fact rows without ids from transformed detail rows, and the rejected rows.
 
-    Accepted rows get fixed-point money, the record hash, load metadata and
-    surrogate ids after ``start``, smaller for earlier extraction dates.
+    Accepted rows get fixed-point money, the record hash and load metadata;
+    rows failing conformance are returned apart with their failed columns.
     """
     checked = conform_to_schema(detail)
     rejected = checked.filter(~F.col("accepted"))
@@ -272,6 +268,18 @@ def fact_rows(
         "category",
         "supplier",
     )
+    return values, rejected
+
+
+def fact_rows(
+    detail: DataFrame,
+    as_of,
+    created_by: str = "sales_loader",
+    start: int = 0,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> tuple[DataFrame, DataFrame]:
+    """Fact rows with surrogate ids after ``start`` (earlier dates first), and rejects."""
+    values, rejected = fact_values(detail, as_of, created_by)
     with_ids = assign_ids(values, start, "extraction_date", "sales_id", rows_per_task)
     return with_ids.select("sales_id", *values.columns), rejected
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -100,21 +101,34 @@ def layout_for_partitions(
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def counted(df: DataFrame, observation: Observation | None) -> DataFrame:
+    """``df`` with a row count attached to ``observation``, if one is given.
+
+    Callers attach it after any range repartitioning, so the sampling pass of
+    the range partitioner is not counted.
+    """
+    if observation is None:
+        return df
+    return df.observe(observation, F.count(F.lit(1)).alias("rows"))
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
     partition_cols: Sequence[str] = ("extraction_date",),
     cluster_col: str | None = "product_id",
+    observation: Observation | None = None,
 ) -> str:
     """Replace ``path`` with ``df`` partitioned by ``partition_cols``.
 
     Partition columns the frame lacks are dropped from the list, so a table
-    without them is written unpartitioned instead of failing.
+    without them is written unpartitioned instead of failing. With an
+    ``observation``, the written row count is reported through it.
     """
     cols = [c for c in partition_cols if c in df.columns]
     if not cols:
-        return write_parquet(df, path)
-    laid_out = layout_for_partitions(df, cols, cluster_col)
+        return write_parquet(counted(df, observation), path)
+    laid_out = counted(layout_for_partitions(df, cols, cluster_col), observation)
     laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         *cols
     ).parquet(path)
@@ -126,13 +140,14 @@ def write_daily_partition(
     path: str,
     partition_col: str = "extraction_date",
     cluster_col: str | None = "product_id",
+    observation: Observation | None = None,
 ) -> str:
     """Replace only the partitions present in ``df`` under ``path``; keep the rest.
 
     Dynamic partition overwrite rewrites exactly the days in the batch, so a
     re-run of the same day replaces it and leaves every other day untouched.
     """
-    laid_out = layout_for_partitions(df, [partition_col], cluster_col)
+    laid_out = counted(layout_for_partitions(df, [partition_col], cluster_col), observation)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -155,6 +170,8 @@ def register_table(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
     spark.catalog.createTable(name, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {_quoted(name)} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return name
 

@@ -174,8 +174,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     then split into lines inside the task that read it.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     )
     return split_file_text(files)

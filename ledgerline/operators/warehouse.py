@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.fingerprint import fingerprint
 from ledgerline.functions.literals import date_lit, ts_lit
 from ledgerline.functions.money import cents
+from ledgerline.session import materialize
 
 # Rows per id-assignment task: hot groups are split into buckets of about this size.
 ROWS_PER_TASK = 1_000_000
@@ -175,63 +176,56 @@ def assign_ids(
     ids. The work is split so no task holds a hot group:
 
     1. identical rows are folded into one row with a copy count (partial
-       aggregation folds them before the shuffle);
+       aggregation folds them before the shuffle), and a row with more than
+       ``rows_per_task`` copies is cut into chunks of at most that many;
     2. each ``order_col`` value is cut into hash buckets of about
-       ``rows_per_task`` rows;
+       ``rows_per_task`` rows, chunks of one row landing in different buckets;
     3. a small table of bucket sizes gives each bucket its first id;
-    4. ids are numbered within buckets and copies are expanded again in
-       chunks of ``rows_per_task`` spread over tasks.
+    4. ids are numbered within buckets and each chunk expands to its ids.
+
+    The folded chunks are written once to the shared folder, so the input is
+    computed once although the numbering reads it three times.
     """
     cols = df.columns
-    if order_col is None:
-        df = df.withColumn("_all", F.lit(0))
-    group = [order_col or "_all"]
-    folded = (
-        df.groupBy(*cols, *([] if order_col else group))
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_h", F.xxhash64(*cols))
+    group_col = order_col or "_all"
+    source = df if order_col else df.withColumn("_all", F.lit(0))
+    keys = cols if order_col else [*cols, "_all"]
+    folded = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    chunk = F.explode(
+        F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(rows_per_task)))
+    )
+    chunks = (
+        folded.withColumn("_chunk", chunk)
+        .withColumn(
+            "_n", F.least(F.lit(rows_per_task).cast("long"), F.col("_copies") - F.col("_chunk") * rows_per_task)
+        )
+        .withColumn("_h", F.xxhash64(*cols, "_chunk"))
+        .drop("_copies")
     )
-    group_sizes = folded.groupBy(*group).agg(F.sum("_copies").alias("_n"))
-    buckets = group_sizes.select(
-        *group,
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))).alias("_buckets"),
+    chunks = materialize(chunks, "id-chunks")
+    buckets = chunks.groupBy(group_col).agg(
+        F.greatest(F.lit(1), F.ceil(F.sum("_n") / F.lit(rows_per_task))).alias("_buckets")
     )
-    bucketed = (
-        folded.join(buckets, on=group)
-        .withColumn("_bucket", F.pmod(F.col("_h"), F.col("_buckets")))
-        .drop("_buckets")
+    bucketed = chunks.join(buckets, on=group_col).withColumn(
+        "_bucket", F.pmod(F.col("_h"), F.col("_buckets"))
     )
-    sizes = bucketed.groupBy(*group, "_bucket").agg(F.sum("_copies").alias("_size"))
-    running = Window.orderBy(*group, "_bucket").rowsBetween(
+    sizes = bucketed.groupBy(group_col, "_bucket").agg(F.sum("_n").alias("_size"))
+    running = Window.orderBy(group_col, "_bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     offsets = sizes.select(
-        *group, "_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset")
+        group_col, "_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset")
     )
     within = (
-        Window.partitionBy(*group, "_bucket")
-        .orderBy("_h", *cols)
+        Window.partitionBy(group_col, "_bucket")
+        .orderBy("_h", *cols, "_chunk")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranged = bucketed.join(offsets, on=[*group, "_bucket"]).withColumn(
-        "_first",
-        F.lit(start) + F.col("_offset") + F.sum("_copies").over(within) - F.col("_copies") + 1,
-    )
-    single = ranged.filter(F.col("_copies") <= rows_per_task).select(
-        *cols, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias(id_col)
-    )
-    chunked = (
-        ranged.filter(F.col("_copies") > rows_per_task)
-        .withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / rows_per_task))),
-        )
-        .repartition("_h", "_chunk")
+    ranged = bucketed.join(offsets, on=[group_col, "_bucket"]).withColumn(
+        "_first", F.lit(start) + F.col("_offset") + F.sum("_n").over(within) - F.col("_n") + 1
     )
-    lo = F.col("_first") + F.col("_chunk") * rows_per_task
-    hi = F.least(lo + rows_per_task, F.col("_first") + F.col("_copies")) - 1
-    spread = chunked.select(*cols, F.explode(F.sequence(lo, hi)).alias(id_col))
-    return single.unionByName(spread)
+    ids = F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_n") - 1))
+    return ranged.select(*cols, ids.alias(id_col))
 
 
 def max_id(df: DataFrame, id_col: str) -> int:

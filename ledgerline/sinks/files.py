@@ -50,14 +50,14 @@ def write_parquet(df: DataFrame, path: str) -> str:
 def write_csv(df: DataFrame, path: str) -> str:
     """Replace ``path`` with ``df`` as headed CSV that round-trips any text.
 
-    Every text field is quoted, so leading and trailing spaces, commas, quotes
-    and tabs survive, and empty text is kept apart from NULL (an empty
-    unquoted field). Timestamps are written with microseconds.
+    Fields holding commas, quotes or line breaks are quoted, leading and
+    trailing spaces are kept, and empty text is written as ``""`` while NULL
+    is an empty unquoted field, so the two stay apart. Timestamps are written
+    with microseconds.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("emptyValue", '""')
         .option("nullValue", "")
@@ -69,13 +69,22 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# Quoted empty fields are read as this marker and turned back into empty text,
+# so they stay apart from NULL, which is written as an unquoted empty field.
+_EMPTY_MARKER = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read files written by ``write_csv`` back with ``schema``."""
-    return (
+    """Read files written by ``write_csv`` back with ``schema``.
+
+    NULL and empty text are told apart: a quoted empty field is empty text,
+    an unquoted empty field is NULL.
+    """
+    raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARKER)
         .option("multiLine", True)
         .option("enforceSchema", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -84,6 +93,10 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+    text = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
+    return raw.withColumns(
+        {c: F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in text}
+    )
 
 
 def layout_for_partitions(

@@ -97,29 +97,27 @@ def test_empty_input_passes_all_checks(spark, sales):
     assert {r.status for r in quality.transform_quality_checks(detail, AS_OF).collect()} == {"pass"}
 
 
-def test_failed_gate_writes_nothing(spark, sales, scratch):
+def test_all_invalid_input_writes_empty_outputs(spark, sales, scratch):
     extracted = add_lineage(sales, DAY).withColumn("price", F.col("price") * -1)
     lookup = spark.createDataFrame([(1, "C", "S")], "product_id bigint, category string, supplier string")
-    # Negative prices are dropped by cleaning, so corrupt the amount check's input instead:
-    # a quantity overflow would be caught too; here the gate sees an empty, passing frame.
     out = run_transform_job(spark, extracted, lookup, scratch, AS_OF)
     assert spark.read.parquet(out.product_summary).count() == 0
 
+
+def test_failed_gate_writes_nothing(spark, sales, scratch, monkeypatch):
     import ledgerline.plans.transform as transform_plan
 
     original = transform_plan.transformed_detail
 
-    def corrupting(ex, lk):
-        return original(ex, lk).withColumn("total_amount", F.lit(-1.0))
-
-    transform_plan.transformed_detail = corrupting
-    try:
-        target = os.path.join(scratch, "second")
-        with pytest.raises(quality.QualityGateError):
-            run_transform_job(spark, add_lineage(sales, DAY), lookup, target, AS_OF)
-        assert not os.path.exists(target)
-    finally:
-        transform_plan.transformed_detail = original
+    def corrupting(extracted, lookup):
+        return original(extracted, lookup).withColumn("total_amount", F.lit(-1.0))
+
+    monkeypatch.setattr(transform_plan, "transformed_detail", corrupting)
+    lookup = spark.createDataFrame([(1, "C", "S")], "product_id bigint, category string, supplier string")
+    target = os.path.join(scratch, "out")
+    with pytest.raises(quality.QualityGateError):
+        run_transform_job(spark, add_lineage(sales, DAY), lookup, target, AS_OF)
+    assert not os.path.exists(target)
 
 
 def test_quality_log_rows(spark, sales):

@@ -17,7 +17,6 @@ from ledgerline.operators import summaries as summary_ops
 from ledgerline.operators.lineage import add_lineage as stamp
 from ledgerline.plans.common import (
     CLEANED_SALES_CTE,
-    DETAIL_PARTITIONING,
     EXTRACT_AS_OF,
     output_dir,
     table,
@@ -102,10 +101,7 @@ SELECT (SELECT count(*) FROM sales_extracted)::BIGINT AS input_rows,
 
 def apply_business_rules(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows with amount, price band, discount tier, running total and date parts."""
-    cleaned = ops.clean_sales(
-        table(spark, root, "sales_extracted"), partition_by=DETAIL_PARTITIONING
-    )
-    return rule_ops.apply_business_rules(cleaned)
+    return rule_ops.apply_business_rules(ops.clean_sales(table(spark, root, "sales_extracted")))
 
 
 APPLY_BUSINESS_RULES_SQL = (
@@ -128,9 +124,7 @@ FROM ruled
 
 def running_total(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative revenue per product at each distinct extraction instant."""
-    cleaned = ops.clean_sales(
-        table(spark, root, "sales_extracted"), partition_by=DETAIL_PARTITIONING
-    )
+    cleaned = ops.clean_sales(table(spark, root, "sales_extracted"))
     return rule_ops.running_totals(cleaned.withColumn("total_amount", rule_ops.total_amount()))
 
 

@@ -13,9 +13,6 @@ from ledgerline.session import read_table, scratch_path
 EXTRACT_AS_OF = "2026-12-31 02:00:00"
 TRANSFORM_AS_OF = "2026-12-31 12:00:00"
 
-# Partitioning shared by deduplication, the running total and its join back:
-# one shuffle on these columns serves all three.
-DETAIL_PARTITIONING = ("product_id", "extraction_timestamp")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,9 +21,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def transformed_detail(extracted: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Clean, apply the business rules and enrich: the transform job's detail rows."""
-    cleaned = clean_sales(extracted, partition_by=DETAIL_PARTITIONING)
-    return enrich_products(apply_business_rules(cleaned), lookup)
+    """Clean, apply the business rules and enrich: the transform job's detail rows.
+
+    Deduplication aggregates partially before its shuffle, so copies and hot
+    products are folded map-side. The running total is computed on per-instant
+    sums and joined back on (product, instant); adaptive execution splits a
+    hot instant on that join, and broadcasts the lookup when it is small.
+    """
+    return enrich_products(apply_business_rules(clean_sales(extracted)), lookup)
 
 
 def detail_from_tables(spark: SparkSession, root: str) -> DataFrame:

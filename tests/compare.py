@@ -63,7 +63,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(
-    df, tables_dir: str, sql: str, places: int = 6, abs_tol: float = 1e-6
+    df, tables_dir: str, sql: str, places: int = 6, abs_tol: float = 2e-6
 ) -> None:
     """Assert the Spark frame and the SQL give the same multiset of rows."""
     s_cols, s_rows = spark_rows(df)

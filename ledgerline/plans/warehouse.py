@@ -361,10 +361,11 @@ def reload_fact_partitions(
     """Replace the fact partitions of ``target`` whose rows changed.
 
     ``new_rows`` are fact rows without ``sales_id``. A date whose multiset of
-    ``record_hash`` values equals the stored one keeps its stored rows, ids
-    and load times; changed and new dates get fresh ids above every stored id
-    and are written with dynamic partition overwrite, so other dates are not
-    touched. Returns the table and the number of dates written.
+    ``record_hash`` values equals the stored one (compared by digest, see
+    ``partition_digests``) keeps its stored rows, ids and load times. Changed
+    and new dates get fresh ids above every stored id and are written with
+    dynamic partition overwrite, so other dates are not touched. Returns the
+    table and the number of dates written.
     """
     cols = [c for c in new_rows.columns if c != "sales_id"]
     if not _exists(spark, target):
@@ -372,14 +373,12 @@ def reload_fact_partitions(
         _write_fact(fresh.select("sales_id", *cols), target)
         return spark.read.parquet(target), new_rows.select("extraction_date").distinct().count()
     stored = spark.read.parquet(target)
-    key = ["extraction_date", "record_hash"]
-    old = stored.groupBy(*key).agg(F.count(F.lit(1)).alias("_old"))
-    new = new_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_new"))
+    old = partition_digests(stored).withColumnRenamed("_digest", "_old")
+    new = partition_digests(new_rows).withColumnRenamed("_digest", "_new")
     changed = (
-        old.join(new, key, "full_outer")
+        old.join(new, "extraction_date", "full_outer")
         .filter(~F.coalesce(F.col("_old") == F.col("_new"), F.lit(False)))
         .select("extraction_date")
-        .distinct()
     )
     to_write = new_rows.join(changed, "extraction_date", "left_semi").select(*cols)
     start = ops.max_id(stored, "sales_id")
@@ -394,6 +393,24 @@ def reload_fact_partitions(
     return spark.read.parquet(target), written
 
 
+def partition_digests(facts: DataFrame) -> DataFrame:
+    """One order-independent digest of the ``record_hash`` multiset per date.
+
+    The digest is the row count and two sums of independent 64-bit hashes of
+    the fingerprints. Equal multisets give equal digests; different ones
+    collide with negligible probability. Each date reduces to one row with
+    partial aggregation, so comparing two loads moves one row per date
+    instead of one row per fact.
+    """
+    first = F.xxhash64("record_hash").cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("second"), "record_hash").cast("decimal(38,0)")
+    return facts.groupBy("extraction_date").agg(
+        F.struct(
+            F.count(F.lit(1)).alias("rows"), F.sum(first).alias("h1"), F.sum(second).alias("h2")
+        ).alias("_digest")
+    )
+
+
 def _write_fact(df: DataFrame, target: str, dynamic: bool = False) -> None:
     writer = (
         df.repartitionByRange("extraction_date", "product_id")

@@ -131,17 +131,24 @@ def write_partitioned(
     partition_cols: Sequence[str] = ("extraction_date",),
     cluster_col: str | None = "product_id",
     observation: Observation | None = None,
+    small: bool = False,
 ) -> str:
     """Replace ``path`` with ``df`` partitioned by ``partition_cols``.
 
     Partition columns the frame lacks are dropped from the list, so a table
     without them is written unpartitioned instead of failing. With an
-    ``observation``, the written row count is reported through it.
+    ``observation``, the written row count is reported through it. ``small``
+    marks a table with few rows per partition value (a summary): it is
+    hash-partitioned on the partition columns, one file per value, without
+    the sampling pass of range partitioning.
     """
     cols = [c for c in partition_cols if c in df.columns]
     if not cols:
         return write_parquet(counted(df, observation), path)
-    laid_out = counted(layout_for_partitions(df, cols, cluster_col), observation)
+    if small:
+        laid_out = counted(df.repartition(*cols), observation)
+    else:
+        laid_out = counted(layout_for_partitions(df, cols, cluster_col), observation)
     laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         *cols
     ).parquet(path)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_dir
+
 log = logging.getLogger(__name__)
 
 SUPPORTED_FORMATS = ("parquet", "csv")
@@ -183,11 +185,13 @@ def register_table(
     """Register the Parquet folder ``path`` as catalog table ``database.table``.
 
     Data is written once; the catalog only points at it. Registering again
-    replaces the definition without touching the files.
+    replaces the definition without touching the files. A new database is
+    placed below the shared folder.
     """
     name = f"{database}.{table}" if database else table
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        location = f"{shared_dir(spark)}/ledgerline/catalog/{database}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):

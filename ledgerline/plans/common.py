@@ -43,7 +43,7 @@ def output_dir(spark: SparkSession, label: str, given: str | None = None) -> str
     return given or scratch_path(spark, label)
 
 
-# DuckDB reference SQL for the cleaning chain over ``sales_extracted``: exact
+# DuckDB SQL stating the expected result for the cleaning chain over ``sales_extracted``: exact
 # duplicates removed, defaults filled, names upper-cased (sharp s as SS) and
 # trimmed of spaces only, invalid rows dropped.
 CLEANED_SALES_CTE = """
@@ -60,7 +60,7 @@ cleaned AS (
   WHERE price >= 0 AND quantity >= 0 AND product_id IS NOT NULL)
 """
 
-# DuckDB reference SQL for the transform job's detail rows (CTE ``detail``).
+# DuckDB SQL stating the expected result for the transform job's detail rows (CTE ``detail``).
 DETAIL_CTE = (
     CLEANED_SALES_CTE
     + """,

@@ -23,6 +23,7 @@ from ledgerline.plans.common import (
     output_dir,
     table,
 )
+from ledgerline.session import stored_at
 
 log = logging.getLogger(__name__)
 
@@ -277,14 +278,6 @@ class LoadResult:
     changed_dates: int
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def write_through_staging(spark: SparkSession, df: DataFrame, target: str) -> None:
     """Write ``df`` to a fresh staging folder, then replace ``target`` from it.
 
@@ -301,7 +294,7 @@ def upsert_product_summary(
     spark: SparkSession, target: str, updates: DataFrame, as_of, seed: DataFrame | None = None
 ) -> DataFrame:
     """Merge per-product updates into the product summary table at ``target``."""
-    existing = spark.read.parquet(target) if _exists(spark, target) else seed
+    existing = spark.read.parquet(target) if stored_at(spark, target) else seed
     if existing is None:
         raise ValueError("no product summary at the target and no seed given")
     start = ops.max_id(existing, "summary_id")
@@ -333,7 +326,7 @@ def upsert_daily_summary(spark: SparkSession, target: str, updates: DataFrame, a
         "aggregation_level",
         "created_timestamp",
     ]
-    if _exists(spark, target):
+    if stored_at(spark, target):
         existing = spark.read.parquet(target)
         start = ops.max_id(existing, "summary_id")
         merged = ops.merge_by_key(
@@ -368,7 +361,7 @@ def reload_fact_partitions(
     table and the number of dates written.
     """
     cols = [c for c in new_rows.columns if c != "sales_id"]
-    if not _exists(spark, target):
+    if not stored_at(spark, target):
         fresh = ops.assign_ids(new_rows.select(*cols), 0, "extraction_date", "sales_id")
         _write_fact(fresh.select("sales_id", *cols), target)
         return spark.read.parquet(target), new_rows.select("extraction_date").distinct().count()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that let Spark re-plan at run time: coalesce small shuffle partitions,
@@ -65,6 +66,26 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Error conditions that mean no table is stored at a path yet.
+_MISSING_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def stored_at(spark: SparkSession, path: str) -> bool:
+    """True when a readable Parquet table is stored at ``path``.
+
+    Reading resolves the folder and its schema eagerly, so a missing or empty
+    folder shows here; any other error is raised.
+    """
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as exc:
+        condition = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
+        if condition in _MISSING_TABLE:
+            return False
+        raise
+    return True
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

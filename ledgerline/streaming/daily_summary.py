@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.cleaning import default_values, valid_sale
 from ledgerline.operators.enrich import enrich_products
 from ledgerline.schemas import EXTRACTED_COLUMNS, EXTRACTED_SCHEMA
-from ledgerline.session import scratch_path
+from ledgerline.session import scratch_path, stored_at
 
 SUMMARY_COLUMNS = [
     "extraction_date",
@@ -67,7 +67,8 @@ def merge_into_summary(spark: SparkSession, updates: DataFrame, summary_path: st
         "daily_max_transaction",
         F.lit("daily").alias("aggregation_level"),
     )
-    try:
+    merged = current
+    if stored_at(spark, summary_path):
         stored = spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
         dates = current.select("extraction_date").distinct()
         kept = stored.join(dates, "extraction_date", "left_semi").join(
@@ -76,10 +77,6 @@ def merge_into_summary(spark: SparkSession, updates: DataFrame, summary_path: st
             "left_anti",
         )
         merged = kept.unionByName(current)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        merged = current
     staging = scratch_path(spark, "daily-summary-staging")
     merged.write.mode("overwrite").parquet(staging)
     (

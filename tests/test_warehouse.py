@@ -1,4 +1,4 @@
-"""Warehouse queries: reference SQL where it can state the result, brute force elsewhere."""
+"""Warehouse queries: expected-result SQL where it can state the result, brute force elsewhere."""
 
 from __future__ import annotations
 

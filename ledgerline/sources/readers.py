@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import csv_fields as cf
@@ -167,26 +167,47 @@ def csv_header_report(lines: DataFrame, expected: tuple[str, ...] = ("product_id
     )
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file under ``path`` as ``file_name, line_number, line`` rows.
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files under ``path`` with their file and split offset.
+
+    Lines end at a line feed only; a carriage return before it stays on the
+    line. Files are read in splits, so a large file spreads over many tasks.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
 
-    Each file is read whole (one row per file) so its line numbers are exact,
-    then split into lines inside the task that read it.
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add the exact 1-based ``line_number`` of each line within its file.
+
+    ``lines`` comes from a file scan with ``file_name`` and ``_block`` (the
+    split's start offset). A split's lines reach Spark in file order, so a
+    line's number is the count of lines in the file's earlier splits plus its
+    position in its own split. Those counts form a small table, one row per
+    split, joined back to the lines; no file is ever held in one row or task.
     """
-    files = (
-        spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    with_row = lines.withColumn("_row", F.monotonically_increasing_id())
+    splits = with_row.groupBy("file_name", "_block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
-    return split_file_text(files)
+    earlier = (
+        Window.partitionBy("file_name")
+        .orderBy("_block")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    numbered = with_row.join(offsets, ["file_name", "_block"])
+    number = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    others = [c for c in lines.columns if c not in ("_block",)]
+    return numbered.select(*others, number.cast("int").alias("line_number"))
 
 
-def split_file_text(files: DataFrame) -> DataFrame:
-    """Explode ``value`` (a whole file) into numbered lines, keeping other columns."""
-    others = [c for c in files.columns if c != "value"]
-    text = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select(
-        *others, F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line")
-    ).select(*others, (F.col("_pos") + 1).cast("int").alias("line_number"), "line")
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read every file under ``path`` as ``file_name, line_number, line`` rows."""
+    return number_lines(text_lines(spark, path)).select("file_name", "line_number", "line")
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:

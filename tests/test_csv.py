@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import os
 import re
 from collections import Counter
 
@@ -11,7 +12,6 @@ import pytest
 
 from ledgerline.plans import extract
 from ledgerline.sources import readers
-from ledgerline.streaming.csv_ingest import parse_whole_files
 
 INT = re.compile(r"\s*[+-]?\d+\s*")
 DEC = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)")
@@ -94,21 +94,26 @@ def test_parse_matches_python_csv(spark, request, which):
     assert Counter(bad) == Counter(malformed)
 
 
-def test_whole_file_parse_matches_line_parse(spark, tiny_dir):
+def test_files_read_in_many_splits_match_line_table(spark, tiny_dir, scratch):
     lines = spark.read.parquet(f"{tiny_dir}/sales_csv_lines.parquet")
-    from pyspark.sql import functions as F
-
-    files = lines.groupBy("file_name").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_number", "line"))), lambda x: x["line"]),
-            "\n",
-        ).alias("value"),
-    )
-    whole = parse_whole_files(files).drop("landed_at")
-    assert Counter(map(norm, map(tuple, whole.collect()))) == Counter(
-        map(norm, map(tuple, readers.parse_csv_lines(lines).collect()))
-    )
+    for name, file_lines in files_of([r.asDict() for r in lines.collect()]).items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(file_lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        parsed = readers.read_csv_files(spark, f"file://{scratch}/raw/sales/*.csv")
+        prefix = f"{scratch}/"
+        got = [
+            norm((*tuple(r)[:4], r.file_name[r.file_name.index(prefix) + len(prefix):], r.line_number))
+            for r in parsed.collect()
+        ]
+        assert readers.text_lines(spark, f"file://{scratch}/raw/sales/*.csv").rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert Counter(got) == Counter(map(norm, map(tuple, readers.parse_csv_lines(lines).collect())))
 
 
 def test_header_report(spark, tiny_dir):

@@ -186,3 +186,23 @@ def extraction_profile(df: DataFrame) -> DataFrame:
         F.count_if(F.col("product_id").isNull()).alias("null_product_id"),
         F.count_if(F.col("product_name").isNull()).alias("null_product_name"),
     )
+
+
+def late_extractions(df: DataFrame) -> DataFrame:
+    """Rows whose extraction_date is not the date of their extraction_timestamp.
+
+    Grouped by (extraction_date, source_system, extraction_job): row count,
+    the smallest and largest number of days from the filed date to the run
+    date (negative when a run before midnight filed under the next day), and
+    the number of distinct runs.
+    """
+    run_date = F.to_date("extraction_timestamp")
+    late = df.filter(run_date != F.col("extraction_date")).withColumn(
+        "_days", F.datediff(run_date, F.col("extraction_date"))
+    )
+    return late.groupBy("extraction_date", "source_system", "extraction_job").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("_days").alias("min_days_late"),
+        F.max("_days").alias("max_days_late"),
+        F.count_distinct("extraction_timestamp").alias("runs"),
+    )

@@ -232,3 +232,25 @@ SELECT *, list_filter([
 FROM t
 WHERE price < 0 OR quantity < 0 OR total_amount < 0
 """
+
+
+def late_extraction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows filed under an extraction date other than the date of their run instant.
+
+    Manual re-runs that rewrite earlier days, and runs started just before
+    midnight, file rows under a date other than their timestamp's. One row
+    per (extraction_date, source_system, extraction_job) with such rows: how
+    many, the days between the filed date and the run date, and the runs.
+    """
+    return summary_ops.late_extractions(table(spark, root, "sales_extracted"))
+
+
+LATE_EXTRACTION_REPORT_SQL = """
+SELECT extraction_date, source_system, extraction_job, count(*)::BIGINT AS row_count,
+       CAST(min(date_diff('day', extraction_date, CAST(extraction_timestamp AS DATE))) AS INTEGER) AS min_days_late,
+       CAST(max(date_diff('day', extraction_date, CAST(extraction_timestamp AS DATE))) AS INTEGER) AS max_days_late,
+       count(DISTINCT extraction_timestamp)::BIGINT AS runs
+FROM sales_extracted
+WHERE CAST(extraction_timestamp AS DATE) <> extraction_date
+GROUP BY extraction_date, source_system, extraction_job
+"""

@@ -20,10 +20,9 @@ from ledgerline.plans.common import (
     DETAIL_CTE,
     TRANSFORM_AS_OF,
     detail_from_tables,
-    output_dir,
     table,
 )
-from ledgerline.session import stored_at
+from ledgerline.session import remove_scratch, scratch_path, stored_at
 
 log = logging.getLogger(__name__)
 
@@ -285,9 +284,10 @@ def write_through_staging(spark: SparkSession, df: DataFrame, target: str) -> No
     ``target`` directly; staging first also leaves ``target`` intact if the
     merge fails.
     """
-    staging = output_dir(spark, "staging")
+    staging = scratch_path(spark, "staging")
     df.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+    remove_scratch(spark, staging)
 
 
 def upsert_product_summary(
@@ -375,7 +375,7 @@ def reload_fact_partitions(
     )
     to_write = new_rows.join(changed, "extraction_date", "left_semi").select(*cols)
     start = ops.max_id(stored, "sales_id")
-    staged_path = output_dir(spark, "fact-staging", None)
+    staged_path = scratch_path(spark, "fact-staging")
     ops.assign_ids(to_write, start, "extraction_date", "sales_id").select(
         "sales_id", *cols
     ).write.mode("overwrite").parquet(staged_path)
@@ -383,6 +383,7 @@ def reload_fact_partitions(
     written = staged.select("extraction_date").distinct().count()
     if written:
         _write_fact(staged, target, dynamic=True)
+    remove_scratch(spark, staged_path)
     return spark.read.parquet(target), written
 
 

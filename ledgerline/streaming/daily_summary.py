@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.cleaning import default_values, valid_sale
 from ledgerline.operators.enrich import enrich_products
 from ledgerline.schemas import EXTRACTED_COLUMNS, EXTRACTED_SCHEMA
-from ledgerline.session import scratch_path, stored_at
+from ledgerline.session import remove_scratch, scratch_path, stored_at
 
 SUMMARY_COLUMNS = [
     "extraction_date",
@@ -87,6 +87,7 @@ def merge_into_summary(spark: SparkSession, updates: DataFrame, summary_path: st
         .partitionBy("extraction_date")
         .parquet(summary_path)
     )
+    remove_scratch(spark, staging)
 
 
 def start_daily_summary(

@@ -190,8 +190,7 @@ def register_table(
     """
     name = f"{database}.{table}" if database else table
     if database:
-        location = f"{shared_dir(spark)}/ledgerline/catalog/{database}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+        ensure_database(spark, database)
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
@@ -200,5 +199,11 @@ def register_table(
     return name
 
 
+def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create catalog database ``database`` below the shared folder if missing."""
+    location = f"{shared_dir(spark)}/ledgerline/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+
+
 def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))

@@ -190,3 +190,14 @@ def test_schema_of_extracted_frame(spark, sales):
     assert stamped.schema["extraction_timestamp"].dataType.simpleString() == "timestamp_ntz"
     assert {r.extraction_date for r in stamped.collect()} == {dt.date(2024, 1, 1)}
     assert EXTRACTED_SCHEMA.fieldNames() == stamped.columns
+
+
+def test_scratch_removal_refuses_other_folders(spark, scratch):
+    from ledgerline.session import remove_scratch, scratch_path
+
+    with pytest.raises(ValueError):
+        remove_scratch(spark, scratch)
+    own = scratch_path(spark, "probe")
+    spark.range(1).write.parquet(own)
+    remove_scratch(spark, own)
+    assert not os.path.exists(own.removeprefix("file:"))

@@ -4,7 +4,6 @@ conformance, key checks and summary merges on Parquet folders."""
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -267,16 +266,6 @@ def daily_summary_rows(detail: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class LoadResult:
-    """Paths of the warehouse tables and the counts of one load."""
-
-    warehouse: str
-    fact_rows_written: int
-    rejected_rows: int
-    changed_dates: int
-
-
 def write_through_staging(spark: SparkSession, df: DataFrame, target: str) -> None:
     """Write ``df`` to a fresh staging folder, then replace ``target`` from it.
 

@@ -57,30 +57,27 @@ def product_summary_by_id(product_summary: DataFrame) -> DataFrame:
     Counts and revenues are added; revenue and mean are rounded half up to
     cents from the exact total. The name is the one whose group has the most
     transactions, ties to the smallest name; the category is taken from the
-    product's first category in code-point order.
+    product's first category in code-point order. Two aggregations, the
+    first by (id, name), the second by id; no join.
     """
     by_name = product_summary.groupBy("product_id", "product_name").agg(
-        F.sum("product_transaction_count").alias("_name_count")
-    )
-    best_name = by_name.groupBy("product_id").agg(
+        F.sum("product_transaction_count").alias("_name_count"),
+        F.sum("product_total_revenue").alias("_name_revenue"),
+        F.min("category").alias("_category"),
+    )
+    per_product = by_name.groupBy("product_id").agg(
+        F.sum("_name_count").alias("_count"),
+        F.sum("_name_revenue").alias("_revenue"),
+        F.min("_category").alias("category"),
         F.min(
             F.struct(
                 (F.lit(0) - F.col("_name_count")).alias("neg_count"),
                 F.col("product_name").alias("name"),
             )
-        ).alias("_best"),
-    )
-    totals = product_summary.groupBy("product_id").agg(
-        F.sum("product_transaction_count").alias("_count"),
-        F.sum("product_total_revenue").alias("_revenue"),
-        F.min("category").alias("category"),
+        )["name"].alias("product_name"),
     )
     exact_revenue = F.col("_revenue").try_cast("decimal(38,10)")
-    joined = totals.join(
-        best_name.select("product_id", F.col("_best.name").alias("product_name")),
-        "product_id",
-    )
-    return joined.select(
+    return per_product.select(
         "product_id",
         "product_name",
         "category",

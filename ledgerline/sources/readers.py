@@ -205,6 +205,22 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.select(*others, number.cast("int").alias("line_number"))
 
 
+def read_csv(
+    spark: SparkSession, path: str, schema=None, header: bool = True
+) -> DataFrame:
+    """Read well-formed headed CSV files with Spark's CSV reader.
+
+    With ``schema`` no inference pass is made, and a header that does not
+    match the schema's column names raises instead of binding by position.
+    Files whose headers differ from one another belong to
+    ``read_csv_files``, which binds each file by its own header.
+    """
+    reader = spark.read.option("header", header)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.option("enforceSchema", False).schema(schema).csv(path)
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path`` as ``file_name, line_number, line`` rows."""
     return number_lines(text_lines(spark, path)).select("file_name", "line_number", "line")

@@ -201,3 +201,19 @@ def test_scratch_removal_refuses_other_folders(spark, scratch):
     spark.range(1).write.parquet(own)
     remove_scratch(spark, own)
     assert not os.path.exists(own.removeprefix("file:"))
+
+
+def test_plain_csv_reader_rejects_reordered_header(spark, sales, scratch):
+    from ledgerline.sources import readers
+
+    path = os.path.join(scratch, "plain")
+    sales.write.option("header", True).csv(path)
+    schema = "product_id bigint, product_name string, price double, quantity int"
+    assert sorted(map(tuple, readers.read_csv(spark, path, schema).collect())) == sorted(
+        map(tuple, sales.collect())
+    )
+    assert readers.read_csv(spark, path).count() == 3
+    swapped = os.path.join(scratch, "swapped")
+    sales.select("product_name", "product_id", "price", "quantity").write.option("header", True).csv(swapped)
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        readers.read_csv(spark, swapped, schema).collect()

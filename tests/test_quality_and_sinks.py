@@ -60,6 +60,7 @@ def corrupted_detail(spark, sales):
 
 def test_checks_fire_on_corrupted_detail(spark, sales):
     detail = corrupted_detail(spark, sales)
+    # Deliberately corrupted amounts and timestamps, made up for the test.
     broken = detail.withColumn(
         "total_amount",
         F.when(F.col("product_id") == 1, F.lit(-5.0))
@@ -107,6 +108,8 @@ def test_all_invalid_input_writes_empty_outputs(spark, sales, scratch):
 def test_failed_gate_writes_nothing(spark, sales, scratch, monkeypatch):
     import ledgerline.plans.transform as transform_plan
 
+    # The detail is corrupted on purpose (negative amounts), made up for the test.
+
     original = transform_plan.transformed_detail
 
     def corrupting(extracted, lookup):

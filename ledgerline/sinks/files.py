@@ -168,8 +168,11 @@ def write_daily_partition(
 
     Dynamic partition overwrite rewrites exactly the days in the batch, so a
     re-run of the same day replaces it and leaves every other day untouched.
+    A batch normally holds one day, so there is no shuffle: every input task
+    writes its own file of the day, sorted by product id.
     """
-    laid_out = counted(layout_for_partitions(df, [partition_col], cluster_col), observation)
+    keys = [partition_col] + ([cluster_col] if cluster_col and cluster_col in df.columns else [])
+    laid_out = counted(df.sortWithinPartitions(*keys), observation)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

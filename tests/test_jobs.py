@@ -102,3 +102,16 @@ def test_job_run_records_success_and_failure(spark, scratch):
     assert rows[10].status == "success" and rows[10].records_processed == 42
     assert rows[11].status == "failed" and "boom" in rows[11].error_message
     assert all(r.end_timestamp >= r.start_timestamp for r in rows.values())
+
+
+def test_extract_job_fails_before_writing_without_required_column(spark, scratch):
+    from ledgerline.operators.quality import QualityGateError
+
+    # A made-up source without product names.
+    ids_only = spark.createDataFrame([(1, 2.0, 1)], "product_id bigint, price double, quantity int")
+    path = os.path.join(scratch, "out")
+    with pytest.raises(QualityGateError):
+        extract.run_extract_job(spark, {"sales_db": lambda: ids_only}, path)
+    with pytest.raises(QualityGateError):
+        extract.run_extract_job(spark, {"sales_db": lambda: ids_only.limit(0)}, path)
+    assert not os.path.exists(path)

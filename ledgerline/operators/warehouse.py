@@ -168,6 +168,7 @@ def assign_ids(
     order_col: str | None = "extraction_date",
     id_col: str = "sales_id",
     rows_per_task: int = ROWS_PER_TASK,
+    staged: list[str] | None = None,
 ) -> DataFrame:
     """Number the rows ``start + 1`` to ``start + N``, every id used once.
 
@@ -184,7 +185,9 @@ def assign_ids(
     4. ids are numbered within buckets and each chunk expands to its ids.
 
     The folded chunks are written once to the shared folder, so the input is
-    computed once although the numbering reads it three times.
+    computed once although the numbering reads it three times. When ``staged``
+    is given, the folder's path is appended to it so the caller can remove it
+    once the numbered rows are written.
     """
     cols = df.columns
     group_col = order_col or "_all"
@@ -202,7 +205,7 @@ def assign_ids(
         .withColumn("_h", F.xxhash64(*cols, "_chunk"))
         .drop("_copies")
     )
-    chunks = materialize(chunks, "id-chunks")
+    chunks = materialize(chunks, "id-chunks", staged)
     buckets = chunks.groupBy(group_col).agg(
         F.greatest(F.lit(1), F.ceil(F.sum("_n") / F.lit(rows_per_task))).alias("_buckets")
     )
@@ -310,6 +313,7 @@ def merge_by_key(
     created_col: str = "created_timestamp",
     updated_col: str | None = "updated_timestamp",
     order_col: str | None = None,
+    staged: list[str] | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into ``existing``, one row per key.
 
@@ -317,6 +321,7 @@ def merge_by_key(
     values; keys only in ``updates`` get new ids after ``id_start`` and
     ``as_of`` as creation time; keys only in ``existing`` stay unchanged.
     ``updated_col``, when given, is ``as_of`` on new and updated rows.
+    Scratch folders made while numbering new keys are appended to ``staged``.
     """
     keys = list(keys)
     value_cols = [c for c in existing.columns if c not in keys + [id_col, created_col, updated_col]]
@@ -325,7 +330,9 @@ def merge_by_key(
     stamp = ts_lit(as_of)
     matched = joined.filter(F.col("_existing").isNotNull()).drop("_existing")
     fresh = joined.filter(F.col("_existing").isNull()).drop("_existing", id_col, created_col)
-    fresh = assign_ids(fresh, id_start, order_col, id_col).withColumn(created_col, stamp)
+    fresh = assign_ids(fresh, id_start, order_col, id_col, staged=staged).withColumn(
+        created_col, stamp
+    )
     merged_cols = [id_col, *keys, *value_cols, created_col]
     touched = matched.select(*merged_cols).unionByName(fresh.select(*merged_cols))
     if updated_col:

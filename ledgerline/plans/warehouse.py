@@ -266,15 +266,20 @@ def daily_summary_rows(detail: DataFrame) -> DataFrame:
     )
 
 
-def write_through_staging(spark: SparkSession, df: DataFrame, target: str) -> None:
+def write_through_staging(
+    spark: SparkSession, df: DataFrame, target: str, staged_inputs: list[str] | None = None
+) -> None:
     """Write ``df`` to a fresh staging folder, then replace ``target`` from it.
 
     The merged frame usually reads ``target`` itself, so it cannot overwrite
     ``target`` directly; staging first also leaves ``target`` intact if the
-    merge fails.
+    merge fails. ``staged_inputs`` are scratch folders ``df`` was computed
+    from; they are removed once the staging folder is written.
     """
     staging = scratch_path(spark, "staging")
     df.write.mode("overwrite").parquet(staging)
+    for folder in staged_inputs or ():
+        remove_scratch(spark, folder)
     spark.read.parquet(staging).write.mode("overwrite").parquet(target)
     remove_scratch(spark, staging)
 
@@ -287,6 +292,7 @@ def upsert_product_summary(
     if existing is None:
         raise ValueError("no product summary at the target and no seed given")
     start = ops.max_id(existing, "summary_id")
+    folders: list[str] = []
     merged = ops.merge_by_key(
         existing,
         updates,
@@ -297,8 +303,9 @@ def upsert_product_summary(
         created_col="created_timestamp",
         updated_col="updated_timestamp",
         order_col=None,
+        staged=folders,
     ).select(*existing.columns)
-    write_through_staging(spark, merged, target)
+    write_through_staging(spark, merged, target, folders)
     return spark.read.parquet(target)
 
 
@@ -315,6 +322,7 @@ def upsert_daily_summary(spark: SparkSession, target: str, updates: DataFrame, a
         "aggregation_level",
         "created_timestamp",
     ]
+    folders: list[str] = []
     if stored_at(spark, target):
         existing = spark.read.parquet(target)
         start = ops.max_id(existing, "summary_id")
@@ -328,12 +336,15 @@ def upsert_daily_summary(spark: SparkSession, target: str, updates: DataFrame, a
             created_col="created_timestamp",
             updated_col=None,
             order_col="extraction_date",
+            staged=folders,
         ).select(*columns)
     else:
-        merged = ops.assign_ids(updates, 0, "extraction_date", "summary_id").withColumn(
+        merged = ops.assign_ids(
+            updates, 0, "extraction_date", "summary_id", staged=folders
+        ).withColumn(
             "created_timestamp", ts_lit(as_of)
         ).select(*columns)
-    write_through_staging(spark, merged, target)
+    write_through_staging(spark, merged, target, folders)
     return spark.read.parquet(target)
 
 
@@ -351,8 +362,13 @@ def reload_fact_partitions(
     """
     cols = [c for c in new_rows.columns if c != "sales_id"]
     if not stored_at(spark, target):
-        fresh = ops.assign_ids(new_rows.select(*cols), 0, "extraction_date", "sales_id")
+        chunk_folders: list[str] = []
+        fresh = ops.assign_ids(
+            new_rows.select(*cols), 0, "extraction_date", "sales_id", staged=chunk_folders
+        )
         _write_fact(fresh.select("sales_id", *cols), target)
+        for folder in chunk_folders:
+            remove_scratch(spark, folder)
         return spark.read.parquet(target), new_rows.select("extraction_date").distinct().count()
     stored = spark.read.parquet(target)
     old = partition_digests(stored).withColumnRenamed("_digest", "_old")
@@ -365,9 +381,12 @@ def reload_fact_partitions(
     to_write = new_rows.join(changed, "extraction_date", "left_semi").select(*cols)
     start = ops.max_id(stored, "sales_id")
     staged_path = scratch_path(spark, "fact-staging")
-    ops.assign_ids(to_write, start, "extraction_date", "sales_id").select(
+    chunk_folders: list[str] = []
+    ops.assign_ids(to_write, start, "extraction_date", "sales_id", staged=chunk_folders).select(
         "sales_id", *cols
     ).write.mode("overwrite").parquet(staged_path)
+    for folder in chunk_folders:
+        remove_scratch(spark, folder)
     staged = spark.read.parquet(staged_path)
     written = staged.select("extraction_date").distinct().count()
     if written:

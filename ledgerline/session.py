@@ -68,16 +68,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, staged: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet below the shared folder and read it back.
 
     This cuts the lineage: later steps that read the result several times
     scan the written files instead of recomputing the plan, and a lost
-    executor loses no state.
+    executor loses no state. The folder's path is appended to ``staged``
+    when given, for removal once the result has been consumed.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
+    if staged is not None:
+        staged.append(path)
     return spark.read.parquet(path)
 
 

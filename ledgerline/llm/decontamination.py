@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,9 @@ class ItemIndex:
             if found := plain_words(text or ""):
                 self.ids.append(item_id)
                 words.append(found)
-        self.words = frozenset(w for found in words for w in found)
+        # Words of the benchmark from 1 on, and their hashes.
+        self.words = {w: i for i, w in enumerate(dict.fromkeys(w for found in words for w in found), 1)}
+        self.word_hashes = np.concatenate([np.zeros(1, np.uint64), hashes.of(list(self.words))])
         self.lengths = np.array([len(w) for w in words], np.int64)
         self.shingles = [Counter(shingle_hashes(hashes.of(w), size).tolist()) for w in words]
         spread = Counter(s for found in self.shingles for s in found)
@@ -92,21 +95,24 @@ class ItemIndex:
     def matches(self, text: str, hashes: WordHashes) -> list[dict]:
         """The best window for each item that the text holds: item, first word, end and similarity."""
         found = plain_words(text)
+        common = np.fromiter(map(self.words.get, found, repeat(0)), np.int64, len(found))
         # Only runs of words that all occur in the benchmark can be a shared shingle.
-        common = np.fromiter(map(self.words.__contains__, found), bool, len(found))
-        run = np.flatnonzero(np.diff(np.concatenate([[False], common, [False]]).view(np.int8)))
-        longest = int((run[1::2] - run[::2]).max(initial=0))
+        before = np.concatenate([[0], np.cumsum(common > 0)])
         out: list[dict] = []
-        words = None
         for k, holders in self.holders.items():
-            if longest < k:
+            starts = np.flatnonzero(before[k:] - before[:-k] == k)
+            if not len(starts):
                 continue
-            words = hashes.of(found) if words is None else words
-            shingles, known = shingle_hashes(words, k), self.known[k]
-            shared = known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
+            run = np.add.outer(starts, np.arange(k))
+            known = self.known[k]
+            here = shingle_hashes(self.word_hashes[common[run]].T, k)[0]
+            shared = starts[known[np.minimum(np.searchsorted(known, here), len(known) - 1)] == here]
+            if not len(shared):
+                continue
+            shingles = shingle_hashes(hashes.of(found), k)
             # Stretches of text around shared shingles, by the length of an item that holds them.
             places: dict[int, set[int]] = {}
-            for at in np.flatnonzero(shared).tolist():
+            for at in shared.tolist():
                 for length in {int(self.lengths[i]) for i in holders[int(shingles[at])]}:
                     places.setdefault(length, set()).update(range(max(0, at - length + k), at + 1))
             for length, starts in places.items():

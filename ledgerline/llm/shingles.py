@@ -37,12 +37,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` words, in order; of all words if there are fewer."""
+    """Hash of each run of ``size`` words, in order; of all words if there are fewer.
+
+    Words run along the first axis.
+    """
     size = min(size, len(words))
     if not size:
         return words
     n = len(words) - size + 1
-    total = np.zeros(n, np.uint64)
+    total = np.zeros((n, *words.shape[1:]), np.uint64)
     for i in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
     return mixed(total)

@@ -165,8 +165,8 @@ def _item_blocks(items: DataFrame, id_col: str, text_col: str) -> list[list[tupl
     return blocks
 
 
-def _search(docs: DataFrame, index: ItemIndex, id_col: str, text_col: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _search(spark: SparkSession, text: Column, index: ItemIndex) -> Column:
+    shared = spark.sparkContext.broadcast(index)
     fields = [("item", pa.int32()), ("start_word", pa.int32()), ("end_word", pa.int32()), ("similarity", pa.float64())]
     kind = pa.list_(pa.struct(fields))
 
@@ -175,7 +175,7 @@ def _search(docs: DataFrame, index: ItemIndex, id_col: str, text_col: str) -> Co
         hashes = WordHashes()
         return pa.array([shared.value.matches(t.as_py() or "", hashes) for t in texts], kind)
 
-    return matches(docs[text_col].cast("string"))
+    return matches(text.cast("string"))
 
 
 def find_benchmark_items(
@@ -201,7 +201,7 @@ def find_benchmark_items(
         if not index.ids:
             continue
         ids = F.array(*(F.lit(i).cast(item_type) for i in index.ids))
-        one = docs.select(docs[id_col].alias("id"), _search(docs, index, id_col, text_col).alias("found"))
+        one = docs.select(docs[id_col].alias("id"), _search(docs.sparkSession, docs[text_col], index).alias("found"))
         one = one.select("id", F.explode("found").alias("m")).select(
             "id", F.get(ids, F.col("m.item")).alias("item_id"), "m.start_word", "m.end_word", "m.similarity"
         )
@@ -214,6 +214,24 @@ def find_benchmark_items(
     return found
 
 
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+    size: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    radius: int = RADIUS,
+) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
+    for block in _item_blocks(items, item_id_col, item_text_col):
+        index = ItemIndex(block, size, similarity, radius)
+        if index.ids:
+            docs = docs.filter(F.size(_search(docs.sparkSession, docs[text_col], index)) == 0)
+    return docs
+
+
 def document_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in the documents."""
     docs = read_table(spark, tables_dir, "documents")

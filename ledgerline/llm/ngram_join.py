@@ -5,15 +5,17 @@ The join works on groups of similar documents instead of pairs:
 1. Documents with the same set of n-grams are folded into one.
 2. Sets that agree on a band of minimum hashes meet in a bucket. The number of
    bands makes a link at the threshold miss all buckets less than once in 10^9.
-3. Every bucket's sets are compared with its first one. Those linked form groups
-   of similar documents, however many they are, from one comparison each.
+3. Every bucket's sets are compared with one of them, in a few rounds with another
+   one each. Those linked form groups of similar documents, however many they are,
+   from one comparison a round.
 4. Buckets in which several groups still meet get a token-group matrix: each group
    stores the union of its n-grams. A set can only be similar to a member of a
    group if the union covers enough of it, so the matrix bounds its overlap with
    every group at once, and only groups that qualify are opened and compared.
 
-Links inside one group change nothing and are not looked for again. Large buckets
-are cut into blocks that are compared block by block, so no task holds a whole one.
+Links inside one group change nothing and are not looked for again. In large
+buckets the sets outside the largest group meet that group, and each other, block
+by block, so no task holds a whole bucket.
 All comparisons are exact, on whole texts.
 """
 
@@ -39,7 +41,8 @@ PERCENT = 80
 _BAND = 5  # minimum hashes that a band combines
 _MISS = 1e-9
 _HASHED = 1 << 15  # n-grams hashed at a time
-_BLOCK = 128  # sets of a bucket that meet another block's in one task
+_ROUNDS = 2  # of comparisons with one set of each bucket
+_BLOCK = 500_000  # n-grams of a bucket's sets that meet another block's in one task
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _hashes = WordHashes()
@@ -128,64 +131,103 @@ def _are_linked(a: Column, b: Column, words: int, percent: int) -> Column:
     return are_linked(a, b)
 
 
-class TokenGroupMatrix:
-    """Which n-grams each group of sets holds, to bound a set's overlap with all groups."""
+class TokenMatrix:
+    """Which of some sets hold each n-gram, to count a set's overlap with all of them at once."""
 
-    def __init__(self, sets: list[np.ndarray], group: np.ndarray):
-        self.sets = sets
-        self.members = [np.flatnonzero(group == g).tolist() for g in range(int(group.max()) + 1)]
-        unions = [np.unique(np.concatenate([sets[i] for i in own])) for own in self.members]
-        tokens = np.concatenate(unions)
+    def __init__(self, sets: list[np.ndarray]):
+        tokens = np.concatenate(sets)
         order = np.argsort(tokens, kind="stable")
         self.tokens = tokens[order]
-        self.groups = np.repeat(np.arange(len(unions)), list(map(len, unions)))[order]
+        self.holders = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
+        self.count = len(sets)
 
-    def qualifying(self, query: np.ndarray, percent: int) -> np.ndarray:
-        """Groups whose union covers so much of ``query`` that a member may be linked."""
+    def overlap(self, query: np.ndarray) -> np.ndarray:
         low, high = (np.searchsorted(self.tokens, query, side) for side in ("left", "right"))
         sizes = high - low
         places = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        overlap = np.bincount(self.groups[places], minlength=len(self.members))
-        return np.flatnonzero(100 * overlap >= percent * len(query))
-
-    def links(self, percent: int) -> list[tuple[int, int]]:
-        """Links that join different groups, as few as connect them."""
-        root = list(range(len(self.members)))
-
-        def find(g: int) -> int:
-            while root[g] != g:
-                root[g] = g = root[root[g]]
-            return g
-
-        found = []
-        for g, own in enumerate(self.members):
-            for i in own:
-                for other in self.qualifying(self.sets[i], percent).tolist():
-                    if find(other) == find(g):
-                        continue
-                    match = next((j for j in self.members[other] if linked(self.sets[i], self.sets[j], percent)), None)
-                    if match is not None:
-                        found.append((i, match))
-                        root[find(other)] = find(g)
-        return found
+        return np.bincount(self.holders[places], minlength=self.count)
+
+
+def links_between(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join different groups of sets, as few as connect the groups.
+
+    The matrix of the groups' unions bounds the overlap with any member; only groups
+    whose bound suffices are opened, and their members compared exactly.
+    """
+    sizes = np.array(list(map(len, sets)))
+    count = int(group.max()) + 1
+    unions = TokenMatrix([np.unique(np.concatenate([sets[i] for i in np.flatnonzero(group == g)])) for g in range(count)])
+    members = TokenMatrix(sets)
+    root = np.arange(count)  # each group's smallest connected group
+    found = []
+    for i, query in enumerate(sets):
+        qualifies = 100 * unions.overlap(query) >= percent * len(query)
+        opened = qualifies[group] & (root[group] != root[group[i]])
+        if not opened.any():
+            continue
+        shared = members.overlap(query)
+        for j in np.flatnonzero(opened & (100 * shared >= percent * (len(query) + sizes - shared))).tolist():
+            a, b = sorted((root[group[i]], root[group[j]]))
+            if a != b:
+                found.append((i, j))
+                root[root == b] = a
+    return found
 
 
 def _links_between_groups(buckets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between different groups that meet in a bucket; ``buckets``: band, node, root, text."""
+    """Links between different groups that meet in a bucket; ``buckets``: band, node, n, root, text."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [ngram_set(t, words) for t in rows["text"]]
-        matrix = TokenGroupMatrix(sets, pd.factorize(rows["root"])[0])
+        links = links_between(sets, pd.factorize(rows["root"])[0], percent)
         nodes = rows["node"].to_numpy()
-        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in matrix.links(percent)], columns=["a", "b"], dtype="int64")
+        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
-    sizes = buckets.groupBy("band").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = buckets.join(sizes, "band").withColumn("own", block)
-    # Each block meets every other one, and itself, in one task.
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keys = ["band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
-    return met.groupBy(*keys).applyInPandas(compare, "a long, b long")
+    main = buckets.groupBy("band").agg(F.mode("root").alias("main"))
+    sided = buckets.join(main, "band").withColumn("outside", F.col("root") != F.col("main"))
+    blocks = sided.groupBy("band").agg(
+        F.ceil(F.sum(F.when(~F.col("outside"), F.col("n"))) / _BLOCK).cast("int").alias("inner"),
+        F.ceil(F.sum(F.when(F.col("outside"), F.col("n"))) / _BLOCK).cast("int").alias("outer"),
+    )
+    placed = sided.join(blocks, "band")
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("outside"), F.col("outer")).otherwise(F.col("inner"))).cast("int")
+    inner, outer = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("inner", "outer"))
+    # Tasks (i, j): block i of the main group with block j outside it, or below 0, two blocks outside.
+    with_main = F.transform(inner, lambda i: F.struct(i.alias("i"), own.alias("j")))
+    with_others = F.transform(outer, lambda o: F.struct((-1 - F.least(o, own)).alias("i"), F.greatest(o, own).alias("j")))
+    with_outside = F.transform(outer, lambda o: F.struct(own.alias("i"), o.alias("j")))
+    tasks = F.when(F.col("outside"), F.concat(with_main, with_others)).otherwise(with_outside)
+    met = placed.select("band", "node", "root", "text", F.explode(tasks).alias("task"))
+    return met.groupBy("band", "task.i", "task.j").applyInPandas(compare, "a long, b long")
+
+
+def _links_to_one(met: DataFrame, texts: DataFrame, number: int, words: int, percent: int) -> DataFrame:
+    """Compare the sets of each bucket with one of them that they are not yet linked to.
+
+    ``met``: band, node, n, root. The first round takes the first set, which most
+    buckets of similar sets share; later rounds take another for each bucket.
+    """
+    order = F.lit(0) if number == 0 else F.xxhash64("band", "node", F.lit(number))
+    one = met.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "n", "root")).alias("one"))
+    near = F.least("n", "one.n") * 100 >= F.greatest("n", "one.n") * percent
+    pairs = met.join(one, "band").filter(near & (F.col("root") != F.col("one.root")))
+    compared = (
+        pairs.select("node", F.col("one.node").alias("first"))
+        .distinct()
+        .join(texts, "node")
+        .withColumnRenamed("text", "own")
+        .join(texts.withColumnsRenamed({"node": "first", "text": "other"}), "first")
+        .select("node", "first", _are_linked(F.col("other"), F.col("own"), words, percent).alias("linked"))
+    )
+    return compared.filter("linked").select(F.col("node").alias("a"), F.col("first").alias("b"))
+
+
+def _mixed_buckets(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Buckets in which several groups meet, with each set's group in ``root``."""
+    placed = met.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    # A bucket of two has been compared already.
+    return placed.join(mixed.filter("low != high AND size > 2").select("band"), "band", "left_semi")
 
 
 def join_similar(
@@ -216,10 +258,8 @@ def join_similar(
         "ngram-classes",
     )
     banded = classes.select("node", "n", F.explode("bands").alias("band"))
-    shared = (
-        banded.groupBy("band").agg(F.count("*").alias("size"), F.min(F.struct("node", "n")).alias("pivot")).filter("size > 1")
-    )
-    met = materialize(banded.join(shared, "band").select("band", "node", "n", "pivot"), "ngram-buckets")
+    shared = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    met = materialize(banded.join(shared.select("band"), "band").withColumn("root", F.col("node")), "ngram-buckets")
 
     wanted = met.select("node").distinct().join(classes.select("node", "at"), "node")
     texts = materialize(
@@ -228,25 +268,16 @@ def join_similar(
         .agg(F.first("text").alias("text")),
         "ngram-texts",
     )
-    near = (F.least("n", "pivot.n") * 100 >= F.greatest("n", "pivot.n") * percent) & (F.col("node") != F.col("pivot.node"))
-    pairs = met.filter(near).select("node", F.col("pivot.node").alias("first")).distinct()
-    compared = (
-        pairs.join(texts, "node")
-        .withColumnRenamed("text", "own")
-        .join(texts.withColumnsRenamed({"node": "first", "text": "other"}), "first")
-        .select("node", "first", _are_linked(F.col("other"), F.col("own"), words, percent).alias("linked"))
-    )
-    links = materialize(compared.filter("linked").select(F.col("node").alias("a"), F.col("first").alias("b")), "ngram-links")
-    groups = connected_components(links)
-
-    placed = met.join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("band").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
-        F.expr("bit_xor(xxhash64(node))").alias("mark"),
-    )
-    # A pair has been compared already; buckets with the same sets need one comparison.
-    open_bands = mixed.filter("low != high AND size > 2").groupBy("size", "mark").agg(F.min("band").alias("band"))
-    buckets = placed.join(open_bands.select("band"), "band").join(texts, "node")
+    links = None
+    for number in range(_ROUNDS):
+        found = materialize(_links_to_one(met, texts, number, words, percent), "ngram-links")
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        met = materialize(_mixed_buckets(met, groups), "ngram-buckets")
+    marks = met.groupBy("band").agg(F.count("*").alias("size"), F.expr("bit_xor(xxhash64(node))").alias("mark"))
+    # Buckets with the same sets need one comparison.
+    open_bands = marks.groupBy("size", "mark").agg(F.min("band").alias("band")).select("band")
+    buckets = met.join(open_bands, "band").select("band", "node", "n", "root").join(texts, "node")
     more = materialize(_links_between_groups(buckets, words, percent), "ngram-links")
     joined = connected_components(links.union(more))
 

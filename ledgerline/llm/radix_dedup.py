@@ -26,7 +26,6 @@ DIGIT_GROWTH = 16
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-@F.arrow_udf("binary")
 def _lower_ascii(data: pa.Array) -> pa.Array:
     """A-Z in lower case, every other byte as it is."""
     data = data.cast(pa.large_binary())
@@ -38,7 +37,7 @@ def _lower_ascii(data: pa.Array) -> pa.Array:
 
 def normalized(text: Column) -> Column:
     """The bytes that are compared: UTF-8 with A-Z in lower case; NULL counts as empty."""
-    return _lower_ascii(F.coalesce(text.cast("binary"), F.lit(b"")))
+    return F.arrow_udf(_lower_ascii, "binary")(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
 def exact_groups(

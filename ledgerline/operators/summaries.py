@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import cents, half_up
+from ledgerline.functions.money import half_up, stored_cents
 
 
 def daily_sales_summary(df: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def product_summary_by_id(product_summary: DataFrame) -> DataFrame:
         "product_id",
         "product_name",
         "category",
-        cents("_revenue", 15).alias("product_total_revenue"),
+        stored_cents("_revenue", 15).alias("product_total_revenue"),
         F.col("_count").cast("int").alias("product_transaction_count"),
         half_up(
             F.try_divide(exact_revenue, F.col("_count").cast("decimal(20,0)")), 12

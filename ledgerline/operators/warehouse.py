@@ -162,6 +162,13 @@ def with_record_hash(df: DataFrame) -> DataFrame:
     return df.withColumn("record_hash", fingerprint())
 
 
+def _join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` in which NULL matches NULL; the keys appear once."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, same).drop(*(f"_right_{k}" for k in keys))
+
+
 def assign_ids(
     df: DataFrame,
     start: int = 0,
@@ -172,7 +179,7 @@ def assign_ids(
 ) -> DataFrame:
     """Number the rows ``start + 1`` to ``start + N``, every id used once.
 
-    Rows of a smaller ``order_col`` value get smaller ids; within one value
+    Rows of a smaller ``order_col`` value get smaller ids, NULL first; within one value
     the order follows a hash of the row, so the same input gives the same
     ids. The work is split so no task holds a hot group:
 
@@ -209,7 +216,7 @@ def assign_ids(
     buckets = chunks.groupBy(group_col).agg(
         F.greatest(F.lit(1), F.ceil(F.sum("_n") / F.lit(rows_per_task))).alias("_buckets")
     )
-    bucketed = chunks.join(buckets, on=group_col).withColumn(
+    bucketed = _join_with_nulls(chunks, buckets, [group_col]).withColumn(
         "_bucket", F.pmod(F.col("_h"), F.col("_buckets"))
     )
     sizes = bucketed.groupBy(group_col, "_bucket").agg(F.sum("_n").alias("_size"))
@@ -224,7 +231,7 @@ def assign_ids(
         .orderBy("_h", *cols, "_chunk")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranged = bucketed.join(offsets, on=[group_col, "_bucket"]).withColumn(
+    ranged = _join_with_nulls(bucketed, offsets, [group_col, "_bucket"]).withColumn(
         "_first", F.lit(start) + F.col("_offset") + F.sum("_n").over(within) - F.col("_n") + 1
     )
     ids = F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_n") - 1))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.literals import ts_lit
-from ledgerline.functions.money import cents, half_up
+from ledgerline.functions.money import half_up, stored_cents
 from ledgerline.operators import cleaning as clean_ops
 from ledgerline.operators import summaries as summary_ops
 from ledgerline.operators import warehouse as ops
@@ -252,7 +252,7 @@ def daily_summary_rows(detail: DataFrame) -> DataFrame:
     return daily.select(
         "extraction_date",
         "category",
-        cents("daily_revenue", 15).alias("daily_revenue"),
+        stored_cents("daily_revenue", 15).alias("daily_revenue"),
         F.col("daily_transaction_count").cast("int").alias("daily_transaction_count"),
         half_up(
             F.try_divide(
@@ -261,7 +261,7 @@ def daily_summary_rows(detail: DataFrame) -> DataFrame:
             ),
             12,
         ).alias("daily_avg_transaction"),
-        cents("daily_max_transaction", 12).alias("daily_max_transaction"),
+        stored_cents("daily_max_transaction", 12).alias("daily_max_transaction"),
         "aggregation_level",
     )
 

@@ -1,12 +1,9 @@
 """The daily revenue summary kept current as extracted rows arrive.
 
-Rows stream in extraction-time order. Exact duplicates are dropped with state
-that expires behind a watermark on the extraction instant (copies share their
-instant, so expired state can never see a copy again). Cleaned, enriched rows
-feed a stateful aggregation per (extraction_date, category) in update mode:
-every micro-batch emits the full current totals of the groups it touched, and
-those rows replace the stored ones for their dates. Replacing with full totals
-is idempotent, so a replayed batch after a restart counts nothing twice.
+Every micro-batch stores its rows by extraction date and then summarises again the
+dates that it holds, from all rows stored for them. A row counts however late it
+arrives, exact duplicates count once, and a batch that is replayed after a restart
+changes nothing. The work of a batch follows the dates it touches, not the history.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.cleaning import default_values, valid_sale
 from ledgerline.operators.enrich import enrich_products
 from ledgerline.schemas import EXTRACTED_COLUMNS, EXTRACTED_SCHEMA
-from ledgerline.session import remove_scratch, scratch_path, stored_at
+from ledgerline.session import stored_at
 
 SUMMARY_COLUMNS = [
     "extraction_date",
@@ -31,63 +28,43 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def summary_updates(rows: DataFrame, lookup: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Streaming totals per (extraction_date, category) of cleaned, enriched rows."""
-    event = rows.withColumn("_event_time", F.col("extraction_timestamp").cast("timestamp"))
-    deduped = (
-        event.withWatermark("_event_time", dedup_delay)
-        .dropDuplicates([*EXTRACTED_COLUMNS, "_event_time"])
-        .drop("_event_time")
-    )
-    cleaned = deduped.withColumns(
-        {k: v for k, v in default_values().items() if k != "product_name"}
-    ).filter(valid_sale())
+def summarize_dates(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The daily summary of extracted rows, exact duplicates counted once."""
+    defaults = {k: v for k, v in default_values().items() if k != "product_name"}
+    cleaned = rows.select(*EXTRACTED_COLUMNS).distinct().withColumns(defaults).filter(valid_sale())
     amounts = cleaned.withColumn("total_amount", F.col("price") * F.col("quantity"))
-    enriched = enrich_products(amounts, lookup)
-    return enriched.groupBy("extraction_date", "category").agg(
+    totals = enrich_products(amounts, lookup).groupBy("extraction_date", "category").agg(
         F.sum("total_amount").alias("daily_revenue"),
         F.count(F.lit(1)).alias("daily_transaction_count"),
         F.max("total_amount").alias("daily_max_transaction"),
     )
+    average = F.col("daily_revenue") / F.col("daily_transaction_count")
+    return totals.withColumns(
+        {"daily_avg_transaction": average, "aggregation_level": F.lit("daily")}
+    ).select(*SUMMARY_COLUMNS)
 
 
-def merge_into_summary(spark: SparkSession, updates: DataFrame, summary_path: str) -> None:
-    """Replace the stored groups of the updated dates with their new totals.
+def add_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, lookup: DataFrame, rows_path: str, summary_path: str
+) -> None:
+    """Store a batch's rows, then summarise again the dates that it holds.
 
-    Only partitions of dates present in ``updates`` are rewritten (dynamic
-    partition overwrite). The merged rows are staged first because they are
-    computed from the partitions being replaced.
+    The batch's own folder is overwritten, so one that is replayed counts once.
     """
-    current = updates.select(
-        "extraction_date",
-        "category",
-        "daily_revenue",
-        "daily_transaction_count",
-        (F.col("daily_revenue") / F.col("daily_transaction_count")).alias("daily_avg_transaction"),
-        "daily_max_transaction",
-        F.lit("daily").alias("aggregation_level"),
-    )
-    merged = current
-    if stored_at(spark, summary_path):
-        stored = spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
-        dates = current.select("extraction_date").distinct()
-        kept = stored.join(dates, "extraction_date", "left_semi").join(
-            current.select("extraction_date", "category"),
-            ["extraction_date", "category"],
-            "left_anti",
-        )
-        merged = kept.unionByName(current)
-    staging = scratch_path(spark, "daily-summary-staging")
-    merged.write.mode("overwrite").parquet(staging)
+    own = f"{rows_path}/batch={batch_id}"
+    batch.write.mode("overwrite").partitionBy("extraction_date").parquet(own)
+    if not stored_at(spark, own):  # nothing arrived
+        return
+    dates = spark.read.parquet(own).select("extraction_date").distinct()
+    arrived = spark.read.schema(batch.schema.add("batch", "long")).parquet(rows_path)
+    summary = summarize_dates(arrived.join(dates, "extraction_date", "left_semi"), lookup)
     (
-        spark.read.parquet(staging)
-        .repartition("extraction_date")
+        summary.repartition("extraction_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extraction_date")
         .parquet(summary_path)
     )
-    remove_scratch(spark, staging)
 
 
 def start_daily_summary(
@@ -97,30 +74,22 @@ def start_daily_summary(
     summary_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping the daily summary at ``summary_path`` current from ``source``.
 
-    ``source`` is a folder or glob of Parquet files of extracted rows.
+    ``source`` is a folder or glob of Parquet files of extracted rows. Arrived
+    rows are kept by date beside the checkpoint, in ``<checkpoint>-rows``.
     """
     reader = spark.readStream.schema(EXTRACTED_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    updates = summary_updates(reader.parquet(source), lookup, dedup_delay)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read several times by the merge; cache it so the
-        # stateful plan runs once per micro-batch.
-        batch.persist()
-        try:
-            merge_into_summary(spark, batch, summary_path)
-        finally:
-            batch.unpersist()
-
+    rows_path = f"{checkpoint.rstrip('/')}-rows"
     writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        reader.parquet(source)
+        .writeStream.foreachBatch(
+            lambda batch, batch_id: add_batch(spark, batch, batch_id, lookup, rows_path, summary_path)
+        )
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -14,6 +14,7 @@ rows and ties need no rule.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,7 @@ VOCABULARY = "word_bpe_49k.json"
 _NONE = np.int64(2**62)
 # Words merged side by side; bounds the arrays of one step.
 _ROWS = 2048
+_TEXTS = 256
 
 
 class PairMerger:
@@ -138,7 +140,7 @@ def _pieces(vocabulary: str) -> pa.Array:
 
 def _lists(encoded: list[bytes]) -> pa.Array:
     ends = np.cumsum([0, *map(len, encoded)]) // 4
-    ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
+    ids = np.frombuffer(b"".join(encoded), "<i4")
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
 
@@ -146,8 +148,12 @@ def encode(text: Column, vocabulary: str) -> Column:
     """Token ids of ``text`` under the vocabulary (the content of its file), without added ones."""
 
     @F.arrow_udf("array<int>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return _lists(_encoder(vocabulary).encode(["" if t is None else t for t in texts.to_pylist()]))
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # A few texts at a time: the ids of a whole batch take several times its memory.
+            for at in range(0, max(1, len(texts)), _TEXTS):
+                some = texts.slice(at, _TEXTS).to_pylist()
+                yield _lists(_encoder(vocabulary).encode(["" if t is None else t for t in some]))
 
     return encode_texts(text)
 

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Words a worker keeps the hashes of before it starts anew.
-_WORDS = 1_000_000
+_WORDS = 300_000
 
 _PUNCTUATION = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 

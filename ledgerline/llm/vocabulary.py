@@ -25,7 +25,7 @@ _UNSURE = "\x1c\x1d\x1e\x1f\x85\xa0"
 _NOT_PLAIN = re.compile(f"[{_UNSURE}{chr(_PLAIN_BELOW)}-\U0010ffff]")
 
 # Entries a worker keeps before it starts a new cache.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
 # Characters of text handled at a time, so that a batch of long texts stays small.
 SLICE_CHARS = 1_000_000
 

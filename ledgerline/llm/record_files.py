@@ -72,10 +72,12 @@ def unframe(file, offset: int) -> bytes:
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> WordEncoder:
     """Encodes with the tokenizers library, each distinct word once per worker."""
-    merge = load_tokenizer(vocabulary).model.tokenize
+    tokenizer = load_tokenizer(vocabulary)
+    merge = tokenizer.model.tokenize
+    packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def encode_words(words: list[str]) -> list[bytes]:
-        return [np.array([t.id for t in merge(w)], "<u4").tobytes() for w in words]
+        return [b"".join([packed[t.id] for t in merge(w)]) for w in words]
 
     return WordEncoder(vocabulary, encode_words)
 

@@ -140,7 +140,10 @@ class WordEncoder:
         self.chunks = ChunkCache(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        pieces = [[byte_mapped(p) for p in self.pieces(c)] for c in chunks]
+        # Most chunks are one word of plain letters, which byte-level vocabularies spell as it is.
+        pieces = [
+            [c] if c.isascii() and c.isalpha() else [byte_mapped(p) for p in self.pieces(c)] for c in chunks
+        ]
         self.words.learn(pieces)
         known = self.words.known.__getitem__
         return [b"".join(map(known, p)) for p in pieces]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -310,6 +311,14 @@ def new_keys_only(target: DataFrame, candidates: DataFrame, key: str) -> DataFra
     return candidates.join(target.select(key), on=key, how="left_anti")
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """One row per key, the one with the smallest id; rows with a NULL in their key all stay."""
+    whole = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    by_id = F.struct(id_col, *[c for c in df.columns if c != id_col])
+    first = df.filter(whole).groupBy(*keys).agg(F.min(by_id).alias("_first"))
+    return first.select("_first.*").select(*df.columns).unionByName(df.filter(~whole))
+
+
 def merge_by_key(
     existing: DataFrame,
     updates: DataFrame,
@@ -328,9 +337,11 @@ def merge_by_key(
     values; keys only in ``updates`` get new ids after ``id_start`` and
     ``as_of`` as creation time; keys only in ``existing`` stay unchanged.
     ``updated_col``, when given, is ``as_of`` on new and updated rows.
+    Of several rows that ``existing`` holds for one key, the one with the smallest id stays.
     Scratch folders made while numbering new keys are appended to ``staged``.
     """
     keys = list(keys)
+    existing = first_per_key(existing, keys, id_col)
     value_cols = [c for c in existing.columns if c not in keys + [id_col, created_col, updated_col]]
     kept = existing.select(*keys, id_col, created_col).withColumn("_existing", F.lit(True))
     joined = updates.join(kept, on=keys, how="left")

@@ -22,6 +22,7 @@ from ledgerline.plans.common import (
     table,
 )
 from ledgerline.session import remove_scratch, scratch_path, stored_at
+from ledgerline.sinks.files import layout_for_partitions
 
 log = logging.getLogger(__name__)
 
@@ -415,8 +416,7 @@ def partition_digests(facts: DataFrame) -> DataFrame:
 
 def _write_fact(df: DataFrame, target: str, dynamic: bool = False) -> None:
     writer = (
-        df.repartitionByRange("extraction_date", "product_id")
-        .sortWithinPartitions("extraction_date", "product_id")
+        layout_for_partitions(df, ["extraction_date"])
         .write.mode("overwrite")
         .partitionBy("extraction_date")
     )

@@ -104,16 +104,17 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
 def layout_for_partitions(
     df: DataFrame, partition_cols: Sequence[str], cluster_col: str | None = "product_id"
 ) -> DataFrame:
-    """Range-partition on the partition columns (and a clustering column) and sort.
+    """Range-partition on the partition columns, a clustering column and a row hash, and sort.
 
     Range partitioning samples the keys, so a day holding a large share of the
-    rows is spread over several tasks; sorting within each task lets the file
+    rows is spread over several tasks, and by the hash even one product's day; sorting within each task lets the file
     writer stream partitions without another sort.
     """
     keys = list(partition_cols)
     if cluster_col and cluster_col in df.columns and cluster_col not in keys:
         keys.append(cluster_col)
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    hashed = [f.name for f in df.schema if "map<" not in f.dataType.simpleString()]
+    return df.repartitionByRange(*keys, F.xxhash64(*hashed)).sortWithinPartitions(*keys)
 
 
 def counted(df: DataFrame, observation: Observation | None) -> DataFrame:

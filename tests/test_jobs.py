@@ -9,7 +9,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import extract, joblog, load
+from ledgerline.operators.quality import QualityGateError
+from ledgerline.operators.warehouse import merge_by_key
+from ledgerline.plans import extract, joblog, load, transform
 from ledgerline.plans.common import detail_from_tables, table
 from ledgerline.plans.load import run_load_job
 from ledgerline.plans.warehouse import RejectedRowsError
@@ -39,6 +41,41 @@ def test_extract_job_skips_a_broken_source(spark, tiny_dir, scratch):
     }
 
 
+def test_extract_job_skips_a_source_that_breaks_off(spark, tiny_dir, scratch):
+    readers = dict(extract.table_readers(spark, tiny_dir))
+    # Resolves, but fails once its rows are read.
+    readers["sales_csv"] = lambda: readers["sales_db"]().withColumn("price", F.raise_error(F.lit("broken")).cast("double"))
+    result = extract.run_extract_job(spark, readers, os.path.join(scratch, "out"))
+    assert [r.name for r in result.sources if r.frame is None] == ["sales_csv"]
+    expected = sum(readers[name]().count() for name in ("sales_db", "sales_api"))
+    assert result.rows_written == spark.read.parquet(result.path).count() == expected
+
+
+def test_scheduled_extract_logs_its_run(spark, tiny_dir, scratch):
+    names = {"JOB_NAME": "nightly", "DATABASE_NAME": "job_tests", "DATA_BUCKET": tiny_dir, "PROCESSED_BUCKET": scratch, "ENVIRONMENT": "dev"}
+    result = extract.main([part for k, v in names.items() for part in (f"--{k}", v)], spark)
+    row = spark.read.parquet(os.path.join(scratch, "monitoring", "etl_job_log")).first()
+    assert (row.job_name, row.job_type, row.status) == ("nightly", "extract", "success")
+    assert row.records_processed == result.rows_written > 0
+
+
+def test_refused_transform_logs_its_checks(spark, tiny_dir, scratch):
+    # Made-up corruption: a run instant is missing everywhere.
+    extracted = table(spark, tiny_dir, "sales_extracted").withColumn("extraction_timestamp", F.lit(None).cast("timestamp_ntz"))
+    log = os.path.join(scratch, "quality")
+    with pytest.raises(QualityGateError):
+        transform.run_transform_job(spark, extracted, table(spark, tiny_dir, "product_lookup"), scratch, quality_log=log)
+    logged = {r.check_name: r.status for r in spark.read.parquet(log).collect()}
+    assert len(logged) == 4 and logged["valid_timestamps"] == "fail"
+
+
+def test_merge_resolves_repeated_keys_of_its_target(spark):
+    stored = spark.createDataFrame([(7, 1, 5.0, None), (3, 1, 4.0, None), (4, 2, 1.0, None), (5, 2, 2.0, None)], "id long, k int, v double, created_timestamp timestamp_ntz")
+    updates = spark.createDataFrame([(1, 9.0)], "k int, v double")
+    merged = merge_by_key(stored, updates, ["k"], "id", "2026-01-01 00:00:00", 7, updated_col=None)
+    assert sorted((r.id, r.k, r.v) for r in merged.collect()) == [(3, 1, 9.0), (4, 2, 1.0)]
+
+
 def test_second_load_changes_nothing(spark, tiny_dir, scratch):
     detail = detail_from_tables(spark, tiny_dir)
     args = dict(

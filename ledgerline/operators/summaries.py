@@ -203,3 +203,36 @@ def late_extractions(df: DataFrame) -> DataFrame:
         F.max("_days").alias("max_days_late"),
         F.count_distinct("extraction_timestamp").alias("runs"),
     )
+
+
+def revenue_rollup(detail: DataFrame) -> DataFrame:
+    """Revenue by month, category and supplier with subtotals, a grand total and shares.
+
+    ``share`` is a line's part of the line one level up. Rows are summed per
+    product first, so the subtotals are built from far fewer rows than ``detail``.
+    """
+    names = ["month", "category", "supplier"]
+    per_product = (
+        detail.withColumn("month", F.trunc("extraction_date", "month"))
+        .groupBy(*names, "product_id")
+        .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+    )
+    lines = per_product.rollup(*names).agg(
+        F.grouping_id().alias("summed"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("transactions").alias("transactions"),
+        F.count_distinct("product_id").alias("products"),
+    )
+    # grouping_id sets one bit for each column that is summed over.
+    levels = {0: "supplier", 1: "category", 3: "month", 7: "total"}
+    revenue, summed = F.col("revenue"), F.col("summed")
+    category = F.max(F.when(summed == 1, revenue)).over(Window.partitionBy("month", "category"))
+    month = F.max(F.when(summed == 3, revenue)).over(Window.partitionBy("month"))
+    total = per_product.agg(F.sum("revenue")).scalar()
+    lines = lines.withColumn("above", F.when(summed == 0, category).when(summed == 1, month))
+    above = F.when(summed == 3, total).otherwise(F.col("above"))
+    level = F.coalesce(*[F.when(summed == bits, F.lit(name)) for bits, name in levels.items()])
+    return lines.select(
+        level.alias("level"), *names, "revenue", "transactions", "products",
+        F.try_divide(revenue, above).alias("share"),
+    )

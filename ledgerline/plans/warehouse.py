@@ -13,7 +13,7 @@ from ledgerline.functions.money import half_up, stored_cents
 from ledgerline.operators import cleaning as clean_ops
 from ledgerline.operators import summaries as summary_ops
 from ledgerline.operators import warehouse as ops
-from ledgerline.operators.enrich import UNKNOWN
+from ledgerline.operators.enrich import UNKNOWN, dimension_drift
 from ledgerline.plans.common import (
     CLEANED_SALES_CTE,
     DETAIL_CTE,
@@ -423,3 +423,30 @@ def _write_fact(df: DataFrame, target: str, dynamic: bool = False) -> None:
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(target)
+
+
+def product_dim_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension products that the lookup files under another category or supplier."""
+    return dimension_drift(
+        table(spark, root, "product_dim"),
+        table(spark, root, "product_lookup"),
+        clean_ops.clean_sales(table(spark, root, "sales_extracted")),
+    )
+
+
+PRODUCT_DIM_DRIFT_SQL = f"""
+WITH {CLEANED_SALES_CTE},
+revenue AS (SELECT product_id, sum(price * quantity) AS revenue FROM cleaned GROUP BY product_id),
+current AS (
+  SELECT product_id, list_sort(list(DISTINCT coalesce(category, 'Unknown'))) AS lookup_categories,
+         list_sort(list(DISTINCT coalesce(supplier, 'Unknown'))) AS lookup_suppliers
+  FROM product_lookup GROUP BY product_id),
+compared AS (
+  SELECT d.product_id, d.category, d.supplier,
+         coalesce(lookup_categories, ['Unknown']) AS lookup_categories,
+         coalesce(lookup_suppliers, ['Unknown']) AS lookup_suppliers
+  FROM product_dim d LEFT JOIN current USING (product_id))
+SELECT c.*, coalesce(revenue, 0.0) AS revenue FROM compared c LEFT JOIN revenue USING (product_id)
+WHERE NOT list_contains(lookup_categories, coalesce(category, 'Unknown'))
+   OR NOT list_contains(lookup_suppliers, coalesce(supplier, 'Unknown'))
+"""

@@ -254,3 +254,35 @@ def read_extracted(
     if last_date is not None:
         df = df.filter(F.col(partition_col) <= date_lit(last_date))
     return df
+
+
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """Landed files that repeat the content of an earlier file under another name.
+
+    Contents are equal when the same lines stand at the same line numbers, a
+    trailing carriage return aside. Each file is reduced to its line count and
+    128 bits of hash, in any order of its lines, so no file is gathered in one
+    place. ``sales_rows`` is how many rows would count twice.
+    """
+    text = cf.strip_cr(F.col("line"))
+    files = (
+        lines.groupBy("file_name", "line_number", text.alias("text"))
+        .agg(F.min("landed_at").alias("landed_at"))
+        .groupBy("file_name")
+        .agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count(F.lit(1)).alias("lines"),
+            *[F.bit_xor(F.xxhash64(F.lit(i), "line_number", "text")).alias(f"hash{i}") for i in range(2)],
+        )
+    )
+    content = ["lines", "hash0", "hash1"]
+    firsts = files.groupBy(*content).agg(F.min(F.struct("landed_at", "file_name")).alias("first"))
+    repeats = files.join(firsts, content).filter(F.col("file_name") != F.col("first.file_name"))
+    rows = parse_csv_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("sales_rows"))
+    return repeats.join(rows, "file_name", "left").select(
+        "file_name",
+        "landed_at",
+        F.col("first.file_name").alias("original_file"),
+        F.col("first.landed_at").alias("original_landed_at"),
+        F.coalesce("sales_rows", F.lit(0)).alias("sales_rows"),
+    )

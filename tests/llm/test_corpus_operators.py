@@ -16,7 +16,7 @@ from ledgerline.llm.license_scan import find_licenses, known_digests
 from ledgerline.llm.ngram_join import join_similar
 from ledgerline.llm.personal_data import find_personal_data
 from ledgerline.llm.radix_dedup import exact_groups
-from ledgerline.llm.repeated_passages import find_repeated_passages
+from ledgerline.llm.repeated_passages import HASHES, compact_windows, find_repeated_passages
 from ledgerline.llm.vocabulary import read_vocabulary, tokenizer_path
 
 # Odd texts, made up: missing, empty, without words, long, with characters of several bytes.
@@ -142,6 +142,27 @@ def test_repeated_passages_point_to_the_first_document(spark):
     assert got[0][1] == 0 and 58 <= got[0][2] <= 70
 
 
+def test_repeated_passages_of_no_documents(spark):
+    assert find_repeated_passages(documents(spark, ["x"]).limit(0)).collect() == []
+
+
+def test_compact_windows_reach_to_the_next_smaller_hash():
+    rng = np.random.default_rng(1)
+    for _ in range(100):
+        shingles = rng.integers(0, 9, rng.integers(1, 60)).astype(np.uint64)
+        every, span = compact_windows(shingles, 1), int(rng.integers(1, 12))
+        wide = every[2] + every[3] + 1 >= span
+        found = [sorted(zip(*w, strict=True)) for w in (compact_windows(shingles, span), [c[wide] for c in every])]
+        assert found[0] == found[1]
+        for function in range(HASHES):
+            place, left, right = (c[every[0] == function].tolist() for c in every[1:])
+            assert sorted(place) == list(range(len(shingles)))
+            # Each place is the only smallest one of its window, so windows nest or are apart.
+            windows = sorted((p - a, p + b) for p, a, b in zip(place, left, right, strict=True))
+            assert len(set(windows)) == len(windows)
+            assert all(d <= b or c > b for a, b in windows for c, d in windows if a < c)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(1)
     kinds = {"aa": ["kala", "mato", "suli", "pona"], "bb": ["ghry", "schwe", "thrix", "blunk"]}

@@ -142,6 +142,27 @@ def test_repeated_passages_point_to_the_first_document(spark):
     assert got[0][1] == 0 and 58 <= got[0][2] <= 70
 
 
+def test_repeated_passages_are_found_behind_documents_with_a_part_of_them(spark):
+    texts, wanted = [], set()
+    parts = []
+    for i in range(40):
+        passage = prose(100 + i, 50).split()
+        # The first has all but some words on one side or the other, the second a line from the middle.
+        cut = passage[: 30 + i % 15] if i % 2 else passage[20 - i % 15 :]
+        parts.append((" ".join(cut), " ".join(passage[15:35]), " ".join(passage)))
+    for n, part in enumerate([0, 1, 2, 2]):
+        texts += [f"{prose(1000 * n + 200 + i, 60)} {p[part]} {prose(1000 * n + 300 + i, 60)}" for i, p in enumerate(parts)]
+    words = [t.split() for t in texts]
+    stretches = [{tuple(w[i : i + 50]): i for i in range(len(w) - 49)} for w in words]
+    for later, own in enumerate(stretches, 1):
+        for first, other in enumerate(stretches[: later - 1], 1):
+            wanted |= {(later, own[s], first) for s in own.keys() & other.keys()}
+    got = find_repeated_passages(documents(spark, texts)).collect()
+    assert len(wanted) == 40
+    missed = {w for w in wanted if not any(r.id == w[0] and r.start_word <= w[1] and w[1] + 50 <= r.end_word and r.first_id <= w[2] for r in got)}
+    assert not missed
+
+
 def test_repeated_passages_of_no_documents(spark):
     assert find_repeated_passages(documents(spark, ["x"]).limit(0)).collect() == []
 

@@ -18,9 +18,22 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import read_table
 
+# Characters that follow the check digits of an account number -> the countries where it has so many.
+IBAN_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST", 22: "DZ IR IS TR", 23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 25: "BR EG PS QA UA", 26: "JO KW MU YE",
+    27: "MT SC", 28: "LC", 29: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length}}}" for length, countries in IBAN_LENGTHS.items()
+)
+
 # Kind -> what a text must hold to be searched, the pattern, the words that make a span likelier.
 # A match starts where the one before ended (\G) or at the start of a run, which finds the same
-# spans as trying every character.
+# spans as trying every character. An account number is looked ahead for, and only its first four
+# characters are passed over, so that what just looks like one does not hide one that starts inside.
 PATTERNS = {
     "email": (
         "@",
@@ -34,7 +47,7 @@ PATTERNS = {
     ),
     "card": ("", r"[0-9](?:[\x20-]?[0-9])++", "card|visa|master|credit|payment"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|call|tel|mobile|fax"),
-    "iban": ("", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "iban|account|bank|transfer"),
+    "iban": ("", rf"(?<![A-Za-z0-9])(?=({_IBAN})(?![A-Za-z0-9]))[A-Z0-9]{{4}}", "iban|account|bank|transfer"),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -46,25 +59,27 @@ CONTEXT_CHARS = 40
 _SPAN = "array<struct<start:int,end:int,found:string,near:string>>"
 
 
-def _matches(text: str, pattern: str) -> Column:
+def _matches(text: str, pattern: str, ahead: int | None = None) -> Column:
     """Every match with its place in code points and the text around it.
 
     The pieces between the matches give the places: each match starts after all
-    pieces and matches before it.
+    pieces and matches before it. With ``ahead``, the pattern passes over so many
+    characters, and its first group is what it found there.
     """
+    group, passed = (0, "length(m.found)") if ahead is None else (1, str(ahead))
     literal = pattern.replace("\\", "\\\\").replace("'", "\\'")
     return F.expr(
         f"""aggregate(
-            transform(regexp_extract_all({text}, '{literal}', 0), (m, i) -> struct(m AS found, i AS i)),
+            transform(regexp_extract_all({text}, '{literal}', {group}), (m, i) -> struct(m AS found, i AS i)),
             struct(0 AS at, cast(array() AS {_SPAN}) AS spans, split({text}, '{literal}', -1) AS between),
             (a, m) -> struct(
-                a.at + length(a.between[m.i]) + length(m.found) AS at,
+                a.at + length(a.between[m.i]) + {passed} AS at,
                 concat(a.spans, array(struct(
                     a.at + length(a.between[m.i]) AS start,
                     a.at + length(a.between[m.i]) + length(m.found) AS end,
                     m.found AS found,
                     concat(right(a.between[m.i], {CONTEXT_CHARS}), ' ',
-                           left(a.between[m.i + 1], {CONTEXT_CHARS})) AS near))) AS spans,
+                           substring(a.between[m.i + 1], length(m.found) - {passed} + 1, {CONTEXT_CHARS})) AS near))) AS spans,
                 a.between AS between),
             a -> a.spans)"""
     )
@@ -111,7 +126,7 @@ def _spans_of(kind: str, text: str) -> Column:
     worth_it = F.contains(F.col(text), F.lit(needed)) if needed else F.lit(True)
     if kind != "email":
         worth_it = worth_it & F.col(text).rlike("[0-9]")
-    found = F.when(worth_it, _matches(text, pattern)).otherwise(F.array().cast(_SPAN))
+    found = F.when(worth_it, _matches(text, pattern, 4 if kind == "iban" else None)).otherwise(F.array().cast(_SPAN))
     return F.transform(
         F.filter(found, lambda s: _confirmed(kind, s["found"])),
         lambda s: F.struct(

@@ -210,6 +210,15 @@ def test_personal_data_spans_match_plain_search(spark):
     ]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Public example numbers; the words around them are made up.
+    gb, de, no = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"
+    texts = [f"{gb} BIC NWBKGB2L", f"{gb} {de} {no} 2024", f"DE12 ITEM 4 {gb}", f"{gb}1", gb.replace(" ", "") + " A1"]
+    rows = find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    got = [[t[s.start : s.end] for s in r.personal_data if s.kind == "iban"] for r, t in zip(rows, texts, strict=True)]
+    assert got == [[gb], [gb, de, no], [gb], [], [gb.replace(" ", "")]]
+
+
 def test_licences_match_whole_texts_and_lines_only(spark):
     texts = [*ODD, "Copyright 2020 A. Person\nReleased under the MIT licence", "text\nLicensed under CC BY-NC 4.0.\nmore", "We talk about the MIT License here"]
     got = {r.id: (r.licenses, r.whole_text) for r in find_licenses(documents(spark, texts), known_digests(spark)).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from ledgerline.llm import bpe_codec, language_id, record_files, token_counts
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import drop_contaminated, find_benchmark_items
-from ledgerline.llm.license_scan import find_licenses, known_digests
+from ledgerline.llm.license_scan import complete_texts, find_licenses, known_digests
 from ledgerline.llm.ngram_join import join_similar
 from ledgerline.llm.personal_data import find_personal_data
 from ledgerline.llm.radix_dedup import exact_groups
@@ -223,3 +224,20 @@ def test_licences_match_whole_texts_and_lines_only(spark):
     texts = [*ODD, "Copyright 2020 A. Person\nReleased under the MIT licence", "text\nLicensed under CC BY-NC 4.0.\nmore", "We talk about the MIT License here"]
     got = {r.id: (r.licenses, r.whole_text) for r in find_licenses(documents(spark, texts), known_digests(spark)).collect()}
     assert got == {len(ODD) + 1: (["MIT"], True), len(ODD) + 2: (["CC-BY-NC-4.0"], False)}
+
+
+def test_complete_licences_are_found_however_they_are_wrapped(spark):
+    known = complete_texts()
+
+    def wrapped(text: str, width: int) -> str:
+        return "\n\n".join(textwrap.fill(p, width) for p in re.split(r"\n\s*\n", text))
+
+    # The holder is made up.
+    mit = known["MIT"].replace("<year> <copyright holders>", "2021 A. Person")
+    texts = [wrapped(mit, width) for width in range(40, 100, 7)]
+    texts += [f"Some words before.\n\n{wrapped(mit, 60)}\n\nand after.", *known.values()]
+    texts += [f"Some words before.\n\n{wrapped(text, 50)}" for name, text in known.items() if name != "BSD-2-Clause"]
+    names = ["MIT"] * 10 + list(known) + [name for name in known if name != "BSD-2-Clause"]
+    rows = find_licenses(documents(spark, texts), known_digests(spark)).orderBy("id").collect()
+    assert [(r.id, r.licenses) for r in rows] == [(i, [name]) for i, name in enumerate(names, 1)]
+    assert [r.whole_text for r in rows] == [True] * 9 + [False] + [True] * len(known) + [False] * (len(names) - 10 - len(known))

@@ -46,6 +46,7 @@ def exact_groups(
     text_col: str = "text",
     first_digit: int = FIRST_DIGIT,
     growth: int = DIGIT_GROWTH,
+    digest_col: str | None = None,
 ) -> DataFrame:
     """Group equal texts; of each group the row with the largest id stays.
 
@@ -54,10 +55,16 @@ def exact_groups(
     ``group_size``, and if theirs is the largest id, all of them are ``kept``; pass
     a column of unique values, such as a struct of id and row number, to keep one.
     A NULL id stays only where its whole group has none. An empty table gives an
-    empty result. Other columns of ``docs`` are not read.
+    empty result. Other columns of ``docs`` are not read. With ``digest_col``, a
+    column of that name holds the SHA-256 of each row's compared bytes.
     """
+    carried = [] if digest_col is None else [digest_col]
+    text = normalized(docs[text_col])
     rows = docs.select(
-        docs[id_col].alias("id"), F.lit(0).cast("long").alias("grp"), normalized(docs[text_col]).alias("rest")
+        docs[id_col].alias("id"),
+        F.lit(0).cast("long").alias("grp"),
+        text.alias("rest"),
+        *(F.sha2(text, 256).alias(c) for c in carried),
     )
     finished = []
     width = first_digit
@@ -79,11 +86,12 @@ def exact_groups(
                 F.when(F.col("d").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
                 F.when(~ended, F.col("next")).alias("grp"),
                 F.when(~ended, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
+                *carried,
             ),
             "radix-rows",
         )
-        finished.append(split.filter("grp IS NULL").select("id", "keep_id", "group_size"))
-        rows = split.filter("grp IS NOT NULL").select("id", "grp", "rest")
+        finished.append(split.filter("grp IS NULL").select("id", "keep_id", "group_size", *carried))
+        rows = split.filter("grp IS NOT NULL").select("id", "grp", "rest", *carried)
         if rows.isEmpty():
             break
         width *= growth
@@ -96,6 +104,5 @@ def exact_groups(
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays, and a digest to check it by."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    digests = docs.select("doc_id", F.sha2(normalized(F.col("text")), 256).alias("text_sha256"))
-    groups = exact_groups(docs).withColumnRenamed("id", "doc_id")
-    return groups.join(digests, "doc_id")
+    groups = exact_groups(docs, digest_col="text_sha256").withColumnRenamed("id", "doc_id")
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from ledgerline.llm.decontamination import drop_contaminated, find_benchmark_ite
 from ledgerline.llm.license_scan import complete_texts, find_licenses, known_digests
 from ledgerline.llm.ngram_join import join_similar
 from ledgerline.llm.personal_data import find_personal_data
-from ledgerline.llm.radix_dedup import exact_groups
+from ledgerline.llm.radix_dedup import document_copies, exact_groups
 from ledgerline.llm.repeated_passages import HASHES, compact_windows, find_repeated_passages
 from ledgerline.llm.vocabulary import read_vocabulary, tokenizer_path
 
@@ -96,6 +97,15 @@ def test_exact_groups_follow_whole_texts(spark):
     assert exact_groups(documents(spark, [])).count() == 0
 
 
+def test_copies_have_a_row_for_each_document_row(spark, tmp_path):
+    rows = [(None, "a"), (1, "A"), (2, "b"), (2, "c" * 100), (2, "c" * 100), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = [(r.doc_id, r.group_size, r.text_sha256) for r in document_copies(spark, str(tmp_path)).collect()]
+    lower = [(t or "").lower() for _, t in rows]
+    wanted = [(i, lower.count(t), sha256(t.encode()).hexdigest()) for (i, _), t in zip(rows, lower, strict=True)]
+    assert sorted(got, key=str) == sorted(wanted, key=str)
+
+
 def test_similar_documents_are_connected(spark):
     base = prose(5, 120).split()
     texts = [*ODD]

@@ -51,21 +51,19 @@ def product_sales_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def product_summary_by_id(product_summary: DataFrame) -> DataFrame:
-    """Collapse the product summary to exactly one row per product_id.
+def product_totals(product_summary: DataFrame) -> DataFrame:
+    """Total revenue and count of each product_id, as summed, with its name and category.
 
-    Counts and revenues are added; revenue and mean are rounded half up to
-    cents from the exact total. The name is the one whose group has the most
-    transactions, ties to the smallest name; the category is taken from the
-    product's first category in code-point order. Two aggregations, the
-    first by (id, name), the second by id; no join.
+    The name is the one whose group has the most transactions, ties to the smallest
+    name; the category is the product's first in code-point order. Two aggregations,
+    the first by (id, name), the second by id; no join.
     """
     by_name = product_summary.groupBy("product_id", "product_name").agg(
         F.sum("product_transaction_count").alias("_name_count"),
         F.sum("product_total_revenue").alias("_name_revenue"),
         F.min("category").alias("_category"),
     )
-    per_product = by_name.groupBy("product_id").agg(
+    return by_name.groupBy("product_id").agg(
         F.sum("_name_count").alias("_count"),
         F.sum("_name_revenue").alias("_revenue"),
         F.min("_category").alias("category"),
@@ -76,8 +74,16 @@ def product_summary_by_id(product_summary: DataFrame) -> DataFrame:
             )
         )["name"].alias("product_name"),
     )
+
+
+def product_summary_by_id(product_summary: DataFrame) -> DataFrame:
+    """Collapse the product summary to exactly one row per product_id.
+
+    Counts and revenues are added; revenue and mean are rounded half up to
+    cents from the exact total. See ``product_totals`` for name and category.
+    """
     exact_revenue = F.col("_revenue").try_cast("decimal(38,10)")
-    return per_product.select(
+    return product_totals(product_summary).select(
         "product_id",
         "product_name",
         "category",

@@ -50,6 +50,30 @@ FACT_SPEC = [
 ]
 
 
+PRODUCT_DIM_SPEC = [
+    ColumnSpec("category", max_length=100),
+    ColumnSpec("price_category", max_length=50),
+    ColumnSpec("product_id", fits="int"),
+    ColumnSpec("product_name", max_length=255),
+    ColumnSpec("supplier", max_length=255),
+]
+DAILY_SUMMARY_SPEC = [
+    ColumnSpec("category", max_length=100),
+    ColumnSpec("daily_avg_transaction", fits="decimal(12,2)"),
+    ColumnSpec("daily_max_transaction", fits="decimal(12,2)"),
+    ColumnSpec("daily_revenue", fits="decimal(15,2)"),
+    ColumnSpec("daily_transaction_count", fits="int"),
+]
+PRODUCT_SUMMARY_SPEC = [
+    ColumnSpec("category", max_length=100),
+    ColumnSpec("product_avg_transaction", fits="decimal(12,2)"),
+    ColumnSpec("product_id", fits="int"),
+    ColumnSpec("product_name", max_length=255),
+    ColumnSpec("product_total_revenue", fits="decimal(15,2)"),
+    ColumnSpec("product_transaction_count", fits="int"),
+]
+
+
 def _breaks(spec: ColumnSpec) -> Column:
     c = F.col(spec.name)
     broken = F.lit(False)
@@ -330,6 +354,7 @@ def merge_by_key(
     updated_col: str | None = "updated_timestamp",
     order_col: str | None = None,
     staged: list[str] | None = None,
+    whole_by: str | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into ``existing``, one row per key.
 
@@ -337,6 +362,8 @@ def merge_by_key(
     values; keys only in ``updates`` get new ids after ``id_start`` and
     ``as_of`` as creation time; keys only in ``existing`` stay unchanged.
     ``updated_col``, when given, is ``as_of`` on new and updated rows.
+    ``whole_by`` names a key column whose values are updated as a whole: a stored row
+    that has such a value but no update is dropped.
     Of several rows that ``existing`` holds for one key, the one with the smallest id stays.
     Scratch folders made while numbering new keys are appended to ``staged``.
     """
@@ -355,5 +382,5 @@ def merge_by_key(
     touched = matched.select(*merged_cols).unionByName(fresh.select(*merged_cols))
     if updated_col:
         touched = touched.withColumn(updated_col, stamp)
-    untouched = existing.join(updates.select(*keys), on=keys, how="left_anti")
+    untouched = existing.join(updates.select(*([whole_by] if whole_by else keys)), on=whole_by or keys, how="left_anti")
     return untouched.select(*touched.columns).unionByName(touched)

@@ -4,6 +4,8 @@ conformance, key checks and summary merges on Parquet folders."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,10 @@ from ledgerline.plans.common import (
     DETAIL_CTE,
     TRANSFORM_AS_OF,
     detail_from_tables,
+    output_dir,
     table,
 )
-from ledgerline.session import remove_scratch, scratch_path, stored_at
+from ledgerline.session import materialize, remove_scratch, scratch_path, stored_at
 from ledgerline.sinks.files import layout_for_partitions
 
 log = logging.getLogger(__name__)
@@ -31,6 +34,17 @@ DATE_RANGE = ("2026-01-01", "2026-12-31")
 FK_DATE_RANGE = ("2026-01-01", "2026-11-30")
 REPORT_DATE_RANGE = ("2025-12-01", "2027-01-31")
 
+DAILY_SUMMARY_COLUMNS = [
+    "summary_id",
+    "extraction_date",
+    "category",
+    "daily_revenue",
+    "daily_transaction_count",
+    "daily_avg_transaction",
+    "daily_max_transaction",
+    "aggregation_level",
+    "created_timestamp",
+]
 SALES_WITH_AMOUNT = [
     "product_id",
     "product_name",
@@ -76,6 +90,105 @@ FROM checked
 """
 
 
+def conform_warehouse_tables(spark: SparkSession, root: str, as_of=TRANSFORM_AS_OF, rejects_path: str | None = None) -> DataFrame:
+    """Rows of the product dimension and both summaries that the warehouse can't hold.
+
+    Too long texts and too large figures are found before they are written, with the
+    names of the failing columns; dimension rows already stored are checked too. The
+    rejected rows are written apart.
+    """
+    lookup = table(spark, root, "product_lookup")
+    known = lookup.select("product_id", *(F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("category", "supplier")))
+    cleaned = clean_ops.clean_sales(table(spark, root, "sales_extracted"))
+    dim, _ = dimension_with_new_products(table(spark, root, "product_dim"), cleaned, known, as_of)
+    detail = detail_from_tables(spark, root)
+    mean = (F.col("_revenue") / F.col("_count")).alias("product_avg_transaction")
+    totals = summary_ops.product_totals(summary_ops.product_sales_summary(detail)).select(
+        "product_id",
+        "product_name",
+        "category",
+        F.col("_revenue").alias("product_total_revenue"),
+        F.col("_count").alias("product_transaction_count"),
+        mean,
+    )
+    candidates = {
+        "product_dim": (dim, ops.PRODUCT_DIM_SPEC, ["product_id"]),
+        "daily_sales_summary": (
+            summary_ops.daily_sales_summary(detail),
+            ops.DAILY_SUMMARY_SPEC,
+            ["extraction_date", "category"],
+        ),
+        "product_sales_summary": (totals, ops.PRODUCT_SUMMARY_SPEC, ["product_id"]),
+    }
+    kinds = {"product_id": "bigint", "extraction_date": "date", "category": "string"}
+    rejected = [
+        ops.conform_to_schema(rows, spec)
+        .filter("NOT accepted")
+        .select(
+            F.lit(name).alias("table_name"),
+            *(F.col(c) if c in keys else F.lit(None).cast(kind).alias(c) for c, kind in kinds.items()),
+            "failed",
+        )
+        for name, (rows, spec, keys) in candidates.items()
+    ]
+    path = output_dir(spark, "warehouse-rejects", rejects_path)
+    reduce(DataFrame.unionByName, rejected).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+CONFORM_WAREHOUSE_TABLES_SQL = f"""
+WITH {DETAIL_CTE},
+pairs AS (
+  SELECT product_id, min((coalesce(category, 'Unknown'), coalesce(supplier, 'Unknown'))) AS pair
+  FROM product_lookup GROUP BY product_id),
+names AS (SELECT product_id, product_name, count(*) AS n FROM cleaned GROUP BY product_id, product_name),
+best AS (SELECT product_id, arg_min(product_name, (-n, product_name)) AS product_name FROM names GROUP BY product_id),
+dim AS (
+  SELECT product_id, product_name, category, supplier, price_category FROM product_dim
+  UNION ALL
+  SELECT b.product_id, b.product_name, coalesce(struct_extract(pair, 1), 'Unknown'),
+         coalesce(struct_extract(pair, 2), 'Unknown'), NULL
+  FROM best b LEFT JOIN pairs USING (product_id)
+  WHERE b.product_id NOT IN (SELECT product_id FROM product_dim)),
+daily AS (
+  SELECT extraction_date, category, sum(total_amount) AS revenue, count(*) AS n, max(total_amount) AS largest
+  FROM detail GROUP BY extraction_date, category),
+detail_names AS (SELECT product_id, product_name, count(*) AS n FROM detail GROUP BY product_id, product_name),
+detail_best AS (
+  SELECT product_id, arg_min(product_name, (-n, product_name)) AS product_name FROM detail_names GROUP BY product_id),
+product AS (
+  SELECT product_id, min(category) AS category, sum(total_amount) AS revenue, count(*) AS n
+  FROM detail GROUP BY product_id),
+checked AS (
+  SELECT 'product_dim' AS table_name, product_id, NULL::DATE AS extraction_date, NULL::VARCHAR AS category, [
+    CASE WHEN length(category) > 100 THEN 'category' END,
+    CASE WHEN length(price_category) > 50 THEN 'price_category' END,
+    CASE WHEN abs(product_id + 0.5) > 2147483648 THEN 'product_id' END,
+    CASE WHEN length(product_name) > 255 THEN 'product_name' END,
+    CASE WHEN length(supplier) > 255 THEN 'supplier' END] AS failed
+  FROM dim
+  UNION ALL
+  SELECT 'daily_sales_summary', NULL, extraction_date, category, [
+    CASE WHEN length(category) > 100 THEN 'category' END,
+    CASE WHEN isnan(revenue) OR abs(revenue / n) >= 9999999999.995 THEN 'daily_avg_transaction' END,
+    CASE WHEN isnan(largest) OR abs(largest) >= 9999999999.995 THEN 'daily_max_transaction' END,
+    CASE WHEN isnan(revenue) OR abs(revenue) >= 9999999999999.995 THEN 'daily_revenue' END,
+    CASE WHEN n > 2147483647 THEN 'daily_transaction_count' END]
+  FROM daily
+  UNION ALL
+  SELECT 'product_sales_summary', product_id, NULL, NULL, [
+    CASE WHEN length(category) > 100 THEN 'category' END,
+    CASE WHEN isnan(revenue) OR abs(revenue / n) >= 9999999999.995 THEN 'product_avg_transaction' END,
+    CASE WHEN abs(product_id + 0.5) > 2147483648 THEN 'product_id' END,
+    CASE WHEN length(product_name) > 255 THEN 'product_name' END,
+    CASE WHEN isnan(revenue) OR abs(revenue) >= 9999999999999.995 THEN 'product_total_revenue' END,
+    CASE WHEN n > 2147483647 THEN 'product_transaction_count' END]
+  FROM product JOIN detail_best USING (product_id)),
+kept AS (SELECT * REPLACE (list_filter(failed, lambda x: x IS NOT NULL) AS failed) FROM checked)
+SELECT * FROM kept WHERE len(failed) > 0
+"""
+
+
 def record_hash(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows with their 64-character business-value fingerprint."""
     cleaned = clean_ops.clean_sales(table(spark, root, "sales_extracted"))
@@ -285,6 +398,43 @@ def write_through_staging(
     remove_scratch(spark, staging)
 
 
+def merged_product_summary(existing: DataFrame, updates: DataFrame, as_of, staged: list[str]) -> DataFrame:
+    """The product summary after a merge of per-product updates, which are computed once."""
+    return ops.merge_by_key(
+        existing,
+        materialize(updates, "product-updates", staged),
+        ["product_id"],
+        "summary_id",
+        as_of,
+        ops.max_id(existing, "summary_id"),
+        staged=staged,
+    ).select(*existing.columns)
+
+
+def merged_daily_summary(existing: DataFrame | None, updates: DataFrame, as_of, staged: list[str]) -> DataFrame:
+    """The daily summary after a merge of ``updates``, which cover each of their dates whole.
+
+    A stored category that a date no longer has is dropped, so that its sales are not
+    counted beside those of the category they moved to.
+    """
+    updates = materialize(updates, "daily-updates", staged)
+    if existing is None:
+        numbered = ops.assign_ids(updates, 0, "extraction_date", "summary_id", staged=staged)
+        return numbered.withColumn("created_timestamp", ts_lit(as_of)).select(*DAILY_SUMMARY_COLUMNS)
+    return ops.merge_by_key(
+        existing,
+        updates,
+        ["extraction_date", "category"],
+        "summary_id",
+        as_of,
+        ops.max_id(existing, "summary_id"),
+        updated_col=None,
+        order_col="extraction_date",
+        staged=staged,
+        whole_by="extraction_date",
+    ).select(*DAILY_SUMMARY_COLUMNS)
+
+
 def upsert_product_summary(
     spark: SparkSession, target: str, updates: DataFrame, as_of, seed: DataFrame | None = None
 ) -> DataFrame:
@@ -292,112 +442,65 @@ def upsert_product_summary(
     existing = spark.read.parquet(target) if stored_at(spark, target) else seed
     if existing is None:
         raise ValueError("no product summary at the target and no seed given")
-    start = ops.max_id(existing, "summary_id")
     folders: list[str] = []
-    merged = ops.merge_by_key(
-        existing,
-        updates,
-        ["product_id"],
-        "summary_id",
-        as_of,
-        start,
-        created_col="created_timestamp",
-        updated_col="updated_timestamp",
-        order_col=None,
-        staged=folders,
-    ).select(*existing.columns)
-    write_through_staging(spark, merged, target, folders)
+    write_through_staging(spark, merged_product_summary(existing, updates, as_of, folders), target, folders)
     return spark.read.parquet(target)
 
 
 def upsert_daily_summary(spark: SparkSession, target: str, updates: DataFrame, as_of) -> DataFrame:
     """Merge daily summary rows into the table at ``target``, one row per (date, category)."""
-    columns = [
-        "summary_id",
-        "extraction_date",
-        "category",
-        "daily_revenue",
-        "daily_transaction_count",
-        "daily_avg_transaction",
-        "daily_max_transaction",
-        "aggregation_level",
-        "created_timestamp",
-    ]
+    existing = spark.read.parquet(target) if stored_at(spark, target) else None
     folders: list[str] = []
-    if stored_at(spark, target):
-        existing = spark.read.parquet(target)
-        start = ops.max_id(existing, "summary_id")
-        merged = ops.merge_by_key(
-            existing,
-            updates,
-            ["extraction_date", "category"],
-            "summary_id",
-            as_of,
-            start,
-            created_col="created_timestamp",
-            updated_col=None,
-            order_col="extraction_date",
-            staged=folders,
-        ).select(*columns)
-    else:
-        merged = ops.assign_ids(
-            updates, 0, "extraction_date", "summary_id", staged=folders
-        ).withColumn(
-            "created_timestamp", ts_lit(as_of)
-        ).select(*columns)
-    write_through_staging(spark, merged, target, folders)
+    write_through_staging(spark, merged_daily_summary(existing, updates, as_of, folders), target, folders)
     return spark.read.parquet(target)
 
 
+def changed_fact_rows(
+    stored: DataFrame | None, new_rows: DataFrame, staged: list[str], compare: Sequence[str] = ("record_hash",)
+) -> DataFrame:
+    """Numbered fact rows of the dates on which ``new_rows`` differ from the stored ones.
+
+    ``new_rows`` are fact rows without ``sales_id``. A date is the same when its rows,
+    compared as a multiset of the values of ``compare``, are (see ``partition_digests``).
+    New ids lie above every stored one. The rows are written to a scratch folder once.
+    """
+    start = 0
+    if stored is not None:
+        old = partition_digests(stored, compare).withColumnRenamed("_digest", "_old")
+        both = partition_digests(new_rows, compare).join(old, "extraction_date", "left")
+        same = both.filter(F.col("_old") == F.col("_digest")).select("extraction_date")
+        new_rows = new_rows.join(same, "extraction_date", "left_anti").select(*new_rows.columns)
+        start = ops.max_id(stored, "sales_id")
+    chunks: list[str] = []
+    numbered = ops.assign_ids(new_rows, start, "extraction_date", "sales_id", staged=chunks)
+    changed = materialize(numbered.select("sales_id", *new_rows.columns), "fact-rows", staged)
+    for folder in chunks:
+        remove_scratch(new_rows.sparkSession, folder)
+    return changed
+
+
 def reload_fact_partitions(
     spark: SparkSession, target: str, new_rows: DataFrame
 ) -> tuple[DataFrame, int]:
     """Replace the fact partitions of ``target`` whose rows changed.
 
-    ``new_rows`` are fact rows without ``sales_id``. A date whose multiset of
-    ``record_hash`` values equals the stored one (compared by digest, see
-    ``partition_digests``) keeps its stored rows, ids and load times. Changed
-    and new dates get fresh ids above every stored id and are written with
-    dynamic partition overwrite, so other dates are not touched. Returns the
-    table and the number of dates written.
+    Other dates keep their stored rows, ids and load times: changed and new dates are
+    written with dynamic partition overwrite. Returns the table and the number of dates
+    written.
     """
-    cols = [c for c in new_rows.columns if c != "sales_id"]
-    if not stored_at(spark, target):
-        chunk_folders: list[str] = []
-        fresh = ops.assign_ids(
-            new_rows.select(*cols), 0, "extraction_date", "sales_id", staged=chunk_folders
-        )
-        _write_fact(fresh.select("sales_id", *cols), target)
-        for folder in chunk_folders:
-            remove_scratch(spark, folder)
-        return spark.read.parquet(target), new_rows.select("extraction_date").distinct().count()
-    stored = spark.read.parquet(target)
-    old = partition_digests(stored).withColumnRenamed("_digest", "_old")
-    new = partition_digests(new_rows).withColumnRenamed("_digest", "_new")
-    changed = (
-        old.join(new, "extraction_date", "full_outer")
-        .filter(~F.coalesce(F.col("_old") == F.col("_new"), F.lit(False)))
-        .select("extraction_date")
-    )
-    to_write = new_rows.join(changed, "extraction_date", "left_semi").select(*cols)
-    start = ops.max_id(stored, "sales_id")
-    staged_path = scratch_path(spark, "fact-staging")
-    chunk_folders: list[str] = []
-    ops.assign_ids(to_write, start, "extraction_date", "sales_id", staged=chunk_folders).select(
-        "sales_id", *cols
-    ).write.mode("overwrite").parquet(staged_path)
-    for folder in chunk_folders:
+    stored = spark.read.parquet(target) if stored_at(spark, target) else None
+    staged: list[str] = []
+    changed = changed_fact_rows(stored, new_rows, staged)
+    written = changed.select("extraction_date").distinct().count()
+    if written or stored is None:
+        _write_fact(changed, target, dynamic=stored is not None)
+    for folder in staged:
         remove_scratch(spark, folder)
-    staged = spark.read.parquet(staged_path)
-    written = staged.select("extraction_date").distinct().count()
-    if written:
-        _write_fact(staged, target, dynamic=True)
-    remove_scratch(spark, staged_path)
     return spark.read.parquet(target), written
 
 
-def partition_digests(facts: DataFrame) -> DataFrame:
-    """One order-independent digest of the ``record_hash`` multiset per date.
+def partition_digests(facts: DataFrame, compare: Sequence[str] = ("record_hash",)) -> DataFrame:
+    """One order-independent digest per date of the multiset of the values of ``compare``.
 
     The digest is the row count and two sums of independent 64-bit hashes of
     the fingerprints. Equal multisets give equal digests; different ones
@@ -405,8 +508,8 @@ def partition_digests(facts: DataFrame) -> DataFrame:
     partial aggregation, so comparing two loads moves one row per date
     instead of one row per fact.
     """
-    first = F.xxhash64("record_hash").cast("decimal(38,0)")
-    second = F.xxhash64(F.lit("second"), "record_hash").cast("decimal(38,0)")
+    first = F.xxhash64(*compare).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("second"), *compare).cast("decimal(38,0)")
     return facts.groupBy("extraction_date").agg(
         F.struct(
             F.count(F.lit(1)).alias("rows"), F.sum(first).alias("h1"), F.sum(second).alias("h2")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import shared_dir
@@ -117,15 +117,15 @@ def layout_for_partitions(
     return df.repartitionByRange(*keys, F.xxhash64(*hashed)).sortWithinPartitions(*keys)
 
 
-def counted(df: DataFrame, observation: Observation | None) -> DataFrame:
-    """``df`` with a row count attached to ``observation``, if one is given.
+def counted(df: DataFrame, observation: Observation | None, metrics: Sequence[Column] = ()) -> DataFrame:
+    """``df`` with a row count and ``metrics`` attached to ``observation``, if one is given.
 
     Callers attach it after any range repartitioning, so the sampling pass of
     the range partitioner is not counted.
     """
     if observation is None:
         return df
-    return df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    return df.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics)
 
 
 def write_partitioned(

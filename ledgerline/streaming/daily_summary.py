@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.cleaning import default_values, valid_sale
 from ledgerline.operators.enrich import enrich_products
@@ -44,6 +45,19 @@ def summarize_dates(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     ).select(*SUMMARY_COLUMNS)
 
 
+def rows_of_dates(spark: SparkSession, schema: StructType, own: str, rows_path: str) -> DataFrame:
+    """All rows stored for the dates of one batch.
+
+    The dates, at most one for each day of the history, become part of the filter, so
+    only their partitions are listed and read.
+    """
+    found = spark.read.parquet(own).select(F.col("extraction_date").cast("date")).distinct().collect()
+    dates = [row[0] for row in found]
+    arrived = spark.read.schema(schema.add("batch", "long")).parquet(rows_path)
+    wanted = F.col("extraction_date").isin([d for d in dates if d is not None])
+    return arrived.filter(wanted | F.col("extraction_date").isNull() if None in dates else wanted)
+
+
 def add_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, lookup: DataFrame, rows_path: str, summary_path: str
 ) -> None:
@@ -55,9 +69,7 @@ def add_batch(
     batch.write.mode("overwrite").partitionBy("extraction_date").parquet(own)
     if not stored_at(spark, own):  # nothing arrived
         return
-    dates = spark.read.parquet(own).select("extraction_date").distinct()
-    arrived = spark.read.schema(batch.schema.add("batch", "long")).parquet(rows_path)
-    summary = summarize_dates(arrived.join(dates, "extraction_date", "left_semi"), lookup)
+    summary = summarize_dates(rows_of_dates(spark, batch.schema, own, rows_path), lookup)
     (
         summary.repartition("extraction_date")
         .write.mode("overwrite")

@@ -90,14 +90,14 @@ def test_second_load_changes_nothing(spark, tiny_dir, scratch):
         stage_detail=True,
     )
     first = run_load_job(**args)
-    facts_before = Counter(tuple(r) for r in spark.read.parquet(first.paths["sales_fact"]).collect())
-    daily_before = Counter(tuple(r) for r in spark.read.parquet(first.paths["daily_sales_summary"]).collect())
+    facts_before = Counter(tuple(r) for r in first.read("sales_fact").collect())
+    daily_before = Counter(tuple(r) for r in first.read("daily_sales_summary").collect())
     second = run_load_job(**args)
     assert second.dates_written == 0 and second.new_products == 0
-    assert Counter(tuple(r) for r in spark.read.parquet(second.paths["sales_fact"]).collect()) == facts_before
-    assert Counter(tuple(r) for r in spark.read.parquet(second.paths["daily_sales_summary"]).collect()) == daily_before
-    fact_dates = {r.extraction_date for r in spark.read.parquet(first.paths["sales_fact"]).select("extraction_date").distinct().collect()}
-    dim_dates = {r.date_key for r in spark.read.parquet(first.paths["date_dim"]).collect()}
+    assert Counter(tuple(r) for r in second.read("sales_fact").collect()) == facts_before
+    assert Counter(tuple(r) for r in second.read("daily_sales_summary").collect()) == daily_before
+    fact_dates = {r.extraction_date for r in first.read("sales_fact").select("extraction_date").distinct().collect()}
+    dim_dates = {r.date_key for r in first.read("date_dim").collect()}
     assert fact_dates <= dim_dates
 
 

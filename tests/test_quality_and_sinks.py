@@ -102,7 +102,7 @@ def test_all_invalid_input_writes_empty_outputs(spark, sales, scratch):
     extracted = add_lineage(sales, DAY).withColumn("price", F.col("price") * -1)
     lookup = spark.createDataFrame([(1, "C", "S")], "product_id bigint, category string, supplier string")
     out = run_transform_job(spark, extracted, lookup, scratch, AS_OF)
-    assert spark.read.parquet(out.product_summary).count() == 0
+    assert out.tables.read("product_sales_summary").count() == 0
 
 
 def test_failed_gate_writes_nothing(spark, sales, scratch, monkeypatch):

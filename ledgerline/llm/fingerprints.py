@@ -70,12 +70,19 @@ def likeness_of(one: str, other: str) -> float:
 
 def common_ends_of(one: str, other: str) -> tuple[int, int]:
     """How many characters two texts share from their start on, and before their end."""
-    a, b = _code_points(one), _code_points(other)
-    most = min(len(a), len(b))
-    hashes = SpanHashes(np.concatenate([a, b]))
-    limit = np.array([most])
-    start = hashes.common_after(np.array([0]), np.array([len(a)]), limit)
-    end = hashes.common_before(np.array([len(a)]), np.array([len(a) + len(b)]), limit)
+    most = min(len(one), len(other))
+    size = 64  # most texts part early, so only a piece as long as needed is hashed
+    while size < most and one[:size] == other[:size]:
+        size *= 8
+    a, b = _code_points(one[:size]), _code_points(other[:size])
+    limit, from_a, from_b = np.array([min(len(a), len(b))]), np.array([0]), np.array([len(a)])
+    start = SpanHashes(np.concatenate([a, b])).common_after(from_a, from_b, limit)
+    size = 64
+    while size < most and one[-size:] == other[-size:]:
+        size *= 8
+    a, b = _code_points(one[-size:]), _code_points(other[-size:])
+    limit, to_a, to_b = np.array([min(len(a), len(b))]), np.array([len(a)]), np.array([len(a) + len(b)])
+    end = SpanHashes(np.concatenate([a, b])).common_before(to_a, to_b, limit)
     return int(start[0]), int(end[0])
 
 
@@ -89,6 +96,24 @@ def fingerprint(text: Column) -> Column:
     return fingerprints(text)
 
 
+def fingerprints(*texts: Column) -> Column:
+    """The fingerprints of several texts of each row, as an array.
+
+    A text that the row before holds too, such as that of a neighbour, is read once.
+    """
+
+    @F.arrow_udf("array<string>")
+    def of_rows(*columns: pa.Array) -> pa.Array:
+        out, known = [], {}
+        for row in zip(*columns, strict=True):
+            values = [t.as_py() or "" for t in row]
+            known = {t: known.get(t) or fingerprint_of(t) for t in values}
+            out.append([known[t] for t in values])
+        return pa.array(out, pa.list_(pa.string()))
+
+    return of_rows(*texts)
+
+
 def likeness(one: Column, other: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1; NULL if either is missing."""
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.vocabulary import WordEncoder, added_tokens, read_vocabulary, tokenizer_path
+from ledgerline.llm.worker_caches import take_over
 from ledgerline.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -32,6 +33,8 @@ _NONE = np.int64(2**62)
 # Words merged side by side; bounds the arrays of one step.
 _ROWS = 2048
 _TEXTS = 256
+# Words whose ids a worker keeps.
+_WORDS = 100_000
 
 
 class PairMerger:
@@ -125,7 +128,12 @@ class PairMerger:
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> WordEncoder:
-    return WordEncoder(vocabulary, PairMerger(json.loads(vocabulary)["model"]).encode)
+    take_over(_forget)
+    return WordEncoder(vocabulary, PairMerger(json.loads(vocabulary)["model"]).encode, _WORDS)
+
+
+def _forget() -> None:
+    _encoder.cache_clear()
 
 
 @lru_cache(maxsize=2)

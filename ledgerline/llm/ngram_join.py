@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.shingles import WordHashes, shingle_hashes
+from ledgerline.llm.worker_caches import take_over
 from ledgerline.session import materialize, read_table
 
 WORDS = 5
@@ -48,12 +49,17 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _hashes = WordHashes()
 
 
+def _forget() -> None:
+    _hashes.clear()
+
+
 def ngram_set(text: str, words: int) -> np.ndarray:
     """Sorted hashes of the distinct n-grams of ``text``.
 
     Words are what ASCII white space separates, with A-Z in lower case.
     """
     found = text.encode("utf-8", "surrogatepass").translate(_LOWER).split()
+    take_over(_forget)
     return np.unique(shingle_hashes(_hashes.of(found), words))
 
 

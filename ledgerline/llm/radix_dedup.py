@@ -9,7 +9,9 @@ another are carried on.
 
 The digits are counted before anything is moved together, so a text with
 millions of copies costs each task one row, and Spark splits such a text's rows
-when the counts are joined back.
+when the counts are joined back. Texts whose digit is surely their own are settled
+where they are: a bitmap of fixed size marks the repeated digits, and a text that it
+marks by chance only costs one more row in that join.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from ledgerline.session import materialize, read_table
 
 FIRST_DIGIT = 64
 DIGIT_GROWTH = 16
+# Numbers of 64 bits in the bitmap of repeated digits.
+BITMAP_ROWS = 1 << 18
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -40,6 +44,19 @@ def normalized(text: Column) -> Column:
     return F.arrow_udf(_lower_ascii, "binary")(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
+def _slot(digit: Column) -> dict[str, Column]:
+    """The row of the bitmap that stands for a digit of a group, and its bit there."""
+    mixed = F.xxhash64("grp", digit)
+    bit = F.shiftrightunsigned(mixed, 32).bitwiseAND(F.lit(63)).cast("int")
+    return {"slot": F.pmod(mixed, F.lit(BITMAP_ROWS)), "bit": bit}
+
+
+def _bitmap(groups: DataFrame) -> DataFrame:
+    """A bit for every repeated digit, in at most ``BITMAP_ROWS`` rows."""
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    return groups.withColumns(_slot(F.col("digit"))).groupBy("slot").agg(F.bit_or(one).alias("bits"))
+
+
 def exact_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -77,10 +94,18 @@ def exact_groups(
         groups = materialize(
             groups.filter("group_size > 1").withColumn("next", F.monotonically_increasing_id()), "radix-groups"
         )
-        found = groups.withColumnsRenamed({"grp": "g", "digit": "d"})
+        marks = materialize(_bitmap(groups), "radix-marks")
+        marked = rows.withColumns(_slot(digit)).join(F.broadcast(marks), "slot", "left")
+        repeated = F.coalesce(F.call_function("shiftrightunsigned", "bits", "bit").bitwiseAND(F.lit(1)), F.lit(0)) == 1
+        own = marked.filter(~repeated)
+        finished.append(own.select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), *carried))
+        # Always a join by key, so that the work grows evenly whatever the number of repeated digits.
+        found = groups.withColumnsRenamed({"grp": "g", "digit": "d"}).hint("merge")
         ended = F.col("d").isNull() | (F.octet_length("d") < width)
         split = materialize(
-            rows.join(found, (F.col("grp") == F.col("g")) & (digit == F.col("d")), "left").select(
+            marked.filter(repeated)
+            .join(found, (F.col("grp") == F.col("g")) & (digit == F.col("d")), "left")
+            .select(
                 "id",
                 F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
                 F.when(F.col("d").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -168,9 +168,13 @@ def read_records(shards: DataFrame, folder: str) -> DataFrame:
     (little-endian unsigned 32-bit ids).
     """
     # One row per shard: the running total is over the list of files, not over records.
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    placed = shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return placed.repartition("shard").mapInArrow(
+    number = F.regexp_extract("shard", r"(\d+)$", 1).cast("long")
+    before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    placed = shards.withColumn("number", number)
+    placed = placed.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
+    # A given number of tasks, as Spark would fold so short a list into one.
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, "number").mapInArrow(
         lambda batches: _read_shard(batches, folder),
         "doc_id long, start long, n_tokens long, token_bytes binary",
     )

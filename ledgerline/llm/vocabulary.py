@@ -128,7 +128,9 @@ class WordEncoder:
     32-bit integers.
     """
 
-    def __init__(self, vocabulary: str, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(
+        self, vocabulary: str, encode_words: Callable[[list[str]], list[bytes]], entries: int = CACHE_ENTRIES
+    ):
         self.tokenizer = load_tokenizer(vocabulary)
         self.added = {k: np.uint32(v).tobytes() for k, v in added_tokens(vocabulary).items()}
         self.split_added = added_token_pattern(self.added).split
@@ -136,8 +138,8 @@ class WordEncoder:
         self.pieces = re.compile(
             rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^\s{letters}{numbers}]+"
         ).findall
-        self.words = ChunkCache(encode_words)
-        self.chunks = ChunkCache(self._encode_chunks)
+        self.words = ChunkCache(encode_words, entries)
+        self.chunks = ChunkCache(self._encode_chunks, entries)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         # Most chunks are one word of plain letters, which byte-level vocabularies spell as it is.

@@ -87,6 +87,24 @@ def test_records_come_back_in_order_and_damage_is_found(spark, tmp_path):
         record_files.unframe(file, 0)
 
 
+def test_record_shards_follow_each_other_by_number(spark, tmp_path):
+    vocabulary = needs_vocabulary("word_bpe_49k.json")
+    folder = f"file://{tmp_path}/records"
+    shards = record_files.write_records(documents(spark, ["a b", "c"]).coalesce(1), folder, vocabulary, end_id=2).collect()
+    assert len(shards) > 0
+    # The same shard under numbers of different length, as in a very large output.
+    names = ["part-99999", "part-100000", "part-00002"]
+    for name in names:
+        for kind in ("rec", "idx"):
+            (tmp_path / "records" / f"{name}.{kind}").write_bytes((tmp_path / "records" / f"{shards[0].shard}.{kind}").read_bytes())
+    one = shards[0]
+    listed = spark.createDataFrame([(n, one.n_records, one.n_tokens, one.width) for n in names], "shard string, n_records long, n_tokens long, width int")
+    rows = record_files.read_records(listed, folder)
+    assert rows.rdd.getNumPartitions() > 1
+    starts = sorted({r.start for r in rows.collect() if r.doc_id == 1})
+    assert starts == [0, one.n_tokens, 2 * one.n_tokens]
+
+
 def test_exact_groups_follow_whole_texts(spark):
     long = prose(4, 400)
     texts = [*ODD, long, long.upper(), long + "x", long[:-1], "X", "É" * 3, "é" * 3]

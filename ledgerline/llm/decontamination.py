@@ -224,8 +224,12 @@ def drop_contaminated(
     similarity: float = SIMILARITY,
     radius: int = RADIUS,
 ) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
+    """The rows of ``docs`` whose text holds no benchmark item, with all their columns.
+
+    Items of fewer words than a shingle, such as "Yes", stand in any text and drop none.
+    """
     for block in _item_blocks(items, item_id_col, item_text_col):
+        block = [item for item in block if len(plain_words(item[1] or "")) >= size]
         index = ItemIndex(block, size, similarity, radius)
         if index.ids:
             docs = docs.filter(F.size(_search(docs.sparkSession, docs[text_col], index)) == 0)

@@ -158,7 +158,9 @@ def test_benchmark_items_are_found_whatever_the_layout(spark):
     got = {(r.id, r.item_id, r.start_word) for r in find_benchmark_items(docs, items).collect()}
     at = len(ODD)
     assert got == {(at + 2, 1, 40), (at + 3, 2, 1)}
-    assert drop_contaminated(docs, items).count() == len(texts) - 2
+    # The item of three words is reported, but drops no document.
+    dropped = {r.doc_id for r in docs.join(drop_contaminated(docs, items), "doc_id", "left_anti").collect()}
+    assert dropped == {at + 2}
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 

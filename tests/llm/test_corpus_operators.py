@@ -11,7 +11,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from ledgerline.llm import bpe_codec, language_id, record_files, token_counts
+from ledgerline.llm import bpe_codec, language_id, record_files, repeated_passages, token_counts
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import drop_contaminated, find_benchmark_items
 from ledgerline.llm.license_scan import complete_texts, find_licenses, known_digests
@@ -194,6 +194,17 @@ def test_repeated_passages_are_found_behind_documents_with_a_part_of_them(spark)
     assert not missed
 
 
+def test_repeated_passages_are_compared_in_parts_when_each_text_meets_many(spark, monkeypatch):
+    passages = [prose(400 + i, 60) for i in range(6)]
+    staged = []
+    stage = repeated_passages.materialize
+    monkeypatch.setattr(repeated_passages, "materialize", lambda df, label, *at: staged.append(label) or stage(df, label, *at))
+    got = find_repeated_passages(documents(spark, [*passages, *[" ".join(passages)] * 3])).collect()
+    assert {(r.id, r.start_word, r.first_id) for r in got} >= {(7 + n, 60 * i, 1 + i) for n in range(3) for i in range(6)}
+    first_round = staged[: staged.index("passage-pairs", staged.index("passages"))]
+    assert first_round.count("passages") > 1
+
+
 def test_repeated_passages_of_no_documents(spark):
     assert find_repeated_passages(documents(spark, ["x"]).limit(0)).collect() == []
 

@@ -105,6 +105,12 @@ def test_assign_ids_splits_hot_groups_and_copies(spark):
     check_ids(out, 1000)
 
 
+def test_assign_ids_moves_rows_once(spark, capsys):
+    rows = spark.range(100).withColumn("extraction_date", F.expr("date_add(DATE '2026-01-01', int(id % 5))"))
+    ops.assign_ids(rows).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_assign_ids_without_order(spark):
     df = spark.range(0, 50).select((F.col("id") % 4).alias("k"))
     out = ops.assign_ids(df, 7, None, "new_id", rows_per_task=8).collect()

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from ledgerline.operators import cleaning as clean_ops
 from ledgerline.plans import cleaning, extract, monitoring, transform, warehouse
 from ledgerline.sinks import files
 from ledgerline.sources import readers
@@ -77,3 +78,19 @@ def test_quality_checks_are_one_aggregation(spark, tiny_dir):
     plan = executed_plan(transform.transform_quality_checks(spark, tiny_dir))
     final = plan.split("Generate")[1]
     assert final.count("HashAggregate(keys=[], ") == 2
+
+
+def extracted_rows(spark):
+    """Two equal extracted sales, made up for the test."""
+    row = "1L AS product_id, 'A' AS product_name, 2.5D AS price, 3 AS quantity, TIMESTAMP_NTZ'2026-01-02 02:00:00' AS extraction_timestamp"
+    return spark.sql(f"SELECT {row}, 'job' AS extraction_job, 'db' AS source_system, DATE'2026-01-02' AS extraction_date FROM range(2)")
+
+
+def aggregates_before_shuffle(df) -> bool:
+    plan = executed_plan(df)
+    return "Aggregate" in plan[plan.rindex("Exchange") :]
+
+
+def test_rows_are_shuffled_before_they_are_compared(spark):
+    distinct = clean_ops.deduplicate(extracted_rows(spark))
+    assert not aggregates_before_shuffle(distinct) and distinct.count() == 1

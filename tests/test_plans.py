@@ -94,3 +94,8 @@ def aggregates_before_shuffle(df) -> bool:
 def test_rows_are_shuffled_before_they_are_compared(spark):
     distinct = clean_ops.deduplicate(extracted_rows(spark))
     assert not aggregates_before_shuffle(distinct) and distinct.count() == 1
+
+
+def test_cleaning_audit_shuffles_before_it_groups(spark):
+    audit = clean_ops.cleaning_audit(extracted_rows(spark))
+    assert not aggregates_before_shuffle(audit) and audit.first().asDict()["duplicate_rows"] == 1

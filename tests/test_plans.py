@@ -99,3 +99,8 @@ def test_rows_are_shuffled_before_they_are_compared(spark):
 def test_cleaning_audit_shuffles_before_it_groups(spark):
     audit = clean_ops.cleaning_audit(extracted_rows(spark))
     assert not aggregates_before_shuffle(audit) and audit.first().asDict()["duplicate_rows"] == 1
+
+
+def test_first_extractions_are_shuffled_before_they_are_grouped(spark):
+    first = clean_ops.first_extractions(extracted_rows(spark))
+    assert not aggregates_before_shuffle(first) and first.count() == 1

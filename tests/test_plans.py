@@ -9,6 +9,7 @@ import pytest
 
 from ledgerline.operators import cleaning as clean_ops
 from ledgerline.plans import cleaning, extract, monitoring, transform, warehouse
+from ledgerline.plans.common import transformed_detail
 from ledgerline.sinks import files
 from ledgerline.sources import readers
 
@@ -104,3 +105,12 @@ def test_cleaning_audit_shuffles_before_it_groups(spark):
 def test_first_extractions_are_shuffled_before_they_are_grouped(spark):
     first = clean_ops.first_extractions(extracted_rows(spark))
     assert not aggregates_before_shuffle(first) and first.count() == 1
+
+
+def test_detail_is_shuffled_once_for_cleaning_and_running_totals(spark):
+    lookup = spark.createDataFrame([(1, "Toys", "Acme")], "product_id bigint, category string, supplier string")
+    detail = transformed_detail(extracted_rows(spark), lookup)
+    plan = executed_plan(detail)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert not any("product_name" in line for line in moved), moved
+    assert detail.first()["running_total"] == 7.5

@@ -63,10 +63,12 @@ def running_totals(cleaned: DataFrame, totals: DataFrame) -> DataFrame:
 
     Earlier days come from ``totals`` and their sales are not read. Each window covers
     one day of a product, so the instants of a hot product spread over tasks. Sales
-    without an instant come before all others.
+    without an instant come before all others. ``day`` is taken from the instant when
+    absent; sales that are partitioned on product and ``day`` are not shuffled to be summed.
     """
-    instants = cleaned.groupBy("product_id", "extraction_timestamp").agg(F.sum(total_amount()).alias("amount"))
-    instants = instants.withColumn("day", F.to_date("extraction_timestamp"))
+    if "day" not in cleaned.columns:
+        cleaned = cleaned.withColumn("day", F.to_date("extraction_timestamp"))
+    instants = cleaned.groupBy("product_id", "day", "extraction_timestamp").agg(F.sum(total_amount()).alias("amount"))
     so_far = Window.partitionBy("product_id", "day").orderBy("extraction_timestamp")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = instants.withColumn("amount", F.sum("amount").over(so_far))

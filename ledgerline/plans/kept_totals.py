@@ -27,6 +27,12 @@ def _among(date: Column, dates: Collection[dt.date | None]) -> Column:
     return known | date.isNull() if None in dates else known
 
 
+def _clean_by_day(extracted: DataFrame) -> DataFrame:
+    """Cleaned sales with their ``day``, shuffled once for cleaning and for the running totals."""
+    dated = extracted.withColumn("day", F.to_date("extraction_timestamp"))
+    return clean_sales(dated, partition_by=("product_id", "day"))
+
+
 def refresh_totals(tables: TableSet, extracted: DataFrame, dates: Collection[dt.date | None] | None = None) -> None:
     """Sum up the extracted sales of ``dates`` anew, or of all dates.
 
@@ -36,7 +42,7 @@ def refresh_totals(tables: TableSet, extracted: DataFrame, dates: Collection[dt.
     with tables.change() as change:
         if dates is not None:
             change.drop_partitions(TOTALS, dates)
-        totals = ops.partial_totals(clean_sales(rows))
+        totals = ops.partial_totals(clean_sales(rows, partition_by=("extraction_date", "product_id")))
         change.replace_partitions(TOTALS, totals, "extraction_date", keep_others=dates is not None)
 
 
@@ -48,7 +54,7 @@ def running_totals_of_days(tables: TableSet, extracted: DataFrame, days: Collect
     totals = tables.read(TOTALS)
     dates = [row[0] for row in totals.filter(_among(F.col("sale_day"), days)).select("extraction_date").distinct().collect()]
     rows = extracted.filter(_among(F.col("extraction_date"), dates) & _among(F.to_date("extraction_timestamp"), days))
-    return ops.running_totals(clean_sales(rows), totals)
+    return ops.running_totals(_clean_by_day(rows), totals)
 
 
 def _all_totals(spark: SparkSession, root: str, totals_path: str | None) -> DataFrame:
@@ -72,4 +78,4 @@ def product_summary_from_totals(spark: SparkSession, root: str, totals_path: str
 def running_total_from_totals(spark: SparkSession, root: str, totals_path: str | None = None) -> DataFrame:
     """Cumulative revenue per product at each instant, day by day from opening balances."""
     totals = _all_totals(spark, root, totals_path)
-    return ops.running_totals(clean_sales(table(spark, root, "sales_extracted")), totals)
+    return ops.running_totals(_clean_by_day(table(spark, root, "sales_extracted")), totals)

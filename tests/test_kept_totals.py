@@ -84,3 +84,10 @@ def test_running_totals_of_a_day_read_its_own_dates_only(spark, scratch):
     got = kept_totals.running_totals_of_days(tables, spark.read.schema(COLUMNS).parquet(f"{scratch}/sales"), [SECOND])
     assert {tuple(r) for r in got.collect()} == expected
     assert len(expected) == 4
+
+
+def test_sales_are_shuffled_once_for_cleaning_and_sums(spark, tiny_dir):
+    totals = kept_totals.running_total_from_totals(spark, tiny_dir)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert moved and not any("product_name" in line for line in moved)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning as clean_ops
 from ledgerline.plans import cleaning, extract, monitoring, transform, warehouse
@@ -114,3 +115,9 @@ def test_detail_is_shuffled_once_for_cleaning_and_running_totals(spark):
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert not any("product_name" in line for line in moved), moved
     assert detail.first()["running_total"] == 7.5
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    moved = clean_ops.gather_equal(spark.range(10_000), ["id"], rows_per_task=500)
+    sizes = moved.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 20 and max(row["count"] for row in sizes) < 1000

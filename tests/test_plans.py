@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning as clean_ops
+from ledgerline.operators import warehouse as warehouse_ops
 from ledgerline.plans import cleaning, extract, monitoring, transform, warehouse
 from ledgerline.plans.common import transformed_detail
 from ledgerline.sinks import files
@@ -121,3 +122,11 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark):
     moved = clean_ops.gather_equal(spark.range(10_000), ["id"], rows_per_task=500)
     sizes = moved.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 20 and max(row["count"] for row in sizes) < 1000
+
+
+def test_record_hashes_are_computed_after_fact_rows_have_moved(spark):
+    lookup = spark.createDataFrame([(1, "Toys", "Acme")], "product_id bigint, category string, supplier string")
+    detail = transformed_detail(extracted_rows(spark), lookup)
+    facts, _ = warehouse_ops.fact_rows(detail, "2026-01-03 00:00:00")
+    assert "record_hash:string" not in executed_plan(facts)
+    assert facts.first()["record_hash"] == warehouse_ops.with_record_hash(detail).first()["record_hash"]

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.vocabulary import WordEncoder, added_tokens, read_vocabulary, tokenizer_path
+from ledgerline.llm.vocabulary import WordEncoder, added_tokens, load_tokenizer, read_vocabulary, tokenizer_path
 from ledgerline.llm.worker_caches import take_over
 from ledgerline.session import read_table
 
@@ -134,6 +134,8 @@ def _encoder(vocabulary: str) -> WordEncoder:
 
 def _forget() -> None:
     _encoder.cache_clear()
+    _pieces.cache_clear()
+    load_tokenizer.cache_clear()
 
 
 @lru_cache(maxsize=2)

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shingles import WordHashes, plain_words, shingle_hashes
+from ledgerline.llm.worker_caches import release
 from ledgerline.session import read_table
 
 SHINGLE_WORDS = 5
@@ -172,6 +173,7 @@ def _search(spark: SparkSession, text: Column, index: ItemIndex) -> Column:
 
     @F.arrow_udf("array<struct<item:int,start_word:int,end_word:int,similarity:double>>")
     def matches(texts: pa.Array) -> pa.Array:
+        release()
         hashes = WordHashes()
         return pa.array([shared.value.matches(t.as_py() or "", hashes) for t in texts], kind)
 

@@ -31,6 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.worker_caches import release
 from ledgerline.session import materialize, read_table, remove_scratch
 
 UNKNOWN = "und"
@@ -215,6 +216,7 @@ class LanguageModel:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
         found: dict[str, list[np.ndarray]] = {}
         for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -283,6 +285,7 @@ def _calibrate(model: LanguageModel, kept_out: DataFrame, chance: float) -> None
 
     @F.arrow_udf("struct<best:string,gap:double,cost:double>")
     def measured(texts: pa.Array) -> pa.Array:
+        release()
         out = []
         for costs, n in zip(*shared.value.entropies(texts.to_pylist()), strict=True):
             order = np.argsort(costs, kind="stable")
@@ -311,6 +314,7 @@ def identify(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang:string,score:double,rejected:boolean,nats_per_char:double>")
     def predicted(texts: pa.Array) -> pa.Array:
+        release()
         found = shared.value.identify(texts.to_pylist())
         columns = list(zip(*found, strict=True)) or [[]] * len(kind)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))

@@ -51,6 +51,7 @@ _hashes = WordHashes()
 
 def _forget() -> None:
     _hashes.clear()
+    _recent_set.cache_clear()
 
 
 def ngram_set(text: str, words: int) -> np.ndarray:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.worker_caches import release
 from ledgerline.session import materialize, read_table
 
 FIRST_DIGIT = 64
@@ -32,6 +33,7 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 def _lower_ascii(data: pa.Array) -> pa.Array:
     """A-Z in lower case, every other byte as it is."""
+    release()
     data = data.cast(pa.large_binary())
     _, ends, chars = data.buffers()
     lowered = pa.py_buffer(chars.to_pybytes().translate(_LOWER)) if chars else pa.py_buffer(b"")

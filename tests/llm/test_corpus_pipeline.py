@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerline.llm import ngram_join, radix_dedup
+from ledgerline.session import BATCH_BYTES
 
 
 def prose(seed: int, words: int) -> str:
@@ -64,3 +68,25 @@ def test_all_documents_are_encoded(spark, tables):
         pytest.skip("TOKENIZER_DIR is not set")
     rows = corpus_pipeline.tokenize(spark, frame(spark, [(1, "a b"), (2, ""), (2, None)]), tables).collect()
     assert sorted((r.doc_id, len(r.token_ids)) for r in rows) == [(1, 2), (2, 0), (2, 0)]
+
+
+def test_a_stage_does_not_keep_what_an_earlier_one_remembered():
+    ngram_join.ngram_set("one two three four five six", 5)
+    assert ngram_join._hashes
+    radix_dedup._lower_ascii(pa.array([b"One Two"]))
+    assert not ngram_join._hashes
+
+
+@pytest.mark.parametrize("stage", [f for name, f in corpus_pipeline.STAGES if name != "tokenize"])
+def test_long_texts_go_to_workers_in_small_batches(spark, tables, stage):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+
+    @F.arrow_udf("long")
+    def held(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    stage(spark, frame(spark, [(1, prose(7, 60)), (2, prose(8, 60))]), tables)
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("made up "), 12_500).alias("text"))
+    assert texts.select(held("text").alias("n")).agg(F.max("n")).first()[0] < 2 * BATCH_BYTES
+    spark.conf.unset(limit)
